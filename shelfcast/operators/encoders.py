@@ -75,21 +75,21 @@ def oof_target_encoding(
     mu = labelled.agg(F.avg(target).alias("_mu"))
     lab_vals = long_values(labelled, cols, keep=[target, fold_col]).where(F.col("value").isNotNull())
     per_fold = lab_vals.groupBy("column", "value", fold_col).agg(
-        F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n")
+        F.sum(target).alias("_own_s"), F.count(F.lit(1)).alias("_own_n")
     )
-    totals = per_fold.groupBy("column", "value").agg(F.sum("_s").alias("_S"), F.sum("_n").alias("_N"))
+    totals = per_fold.groupBy("column", "value").agg(F.sum("_own_s").alias("_tot_s"), F.sum("_own_n").alias("_tot_n"))
     # The full-data encoding is stored under fold -1, used by rows without a fold.
-    full = totals.select("column", "value", F.lit(-1).alias(fold_col), F.lit(0.0).alias("_s"),
-                         F.lit(0).cast("bigint").alias("_n"), "_S", "_N")
+    full = totals.select("column", "value", F.lit(-1).alias(fold_col), F.lit(0.0).alias("_own_s"),
+                         F.lit(0).cast("bigint").alias("_own_n"), "_tot_s", "_tot_n")
     lookup = per_fold.join(totals, ["column", "value"]).select(
-        "column", "value", fold_col, "_s", "_n", "_S", "_N"
+        "column", "value", fold_col, "_own_s", "_own_n", "_tot_s", "_tot_n"
     ).unionByName(full)
     mf = F.lit(float(m))
     lookup = lookup.crossJoin(F.broadcast(mu)).select(
         "column",
         "value",
         F.col(fold_col).alias("_fk"),
-        ((F.col("_S") - F.col("_s") + mf * F.col("_mu")) / (F.col("_N") - F.col("_n") + mf)).alias("_enc"),
+        ((F.col("_tot_s") - F.col("_own_s") + mf * F.col("_mu")) / (F.col("_tot_n") - F.col("_own_n") + mf)).alias("_enc"),
     )
     all_vals = long_values(rows, cols, keep=[spec.ID, spec.SOURCE, fold_col]).withColumn(
         "_fk", F.coalesce(F.col(fold_col), F.lit(-1))
