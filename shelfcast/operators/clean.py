@@ -104,11 +104,25 @@ def source_rank(tag: str = spec.SOURCE):
 
 
 def clean(df: DataFrame, exact: bool = True) -> DataFrame:
-    """The whole cleaning stage: fat labels, item weight, visibility, outlet size."""
+    """The whole cleaning stage: fat labels, item weight, visibility, outlet size.
+
+    Only the item-weight stages depend on each other; the visibility means and
+    the known outlet sizes are aggregated from the input itself, so the plan
+    references the input a bounded number of times.
+    """
+    vis = df.where(F.col("X5").isNotNull()).groupBy("X5").agg(F.avg("X4").alias("_type_vis_mean"))
+    order = F.struct(source_rank(), F.col(spec.RECEIVED_AT), F.col(spec.ID))
+    sizes = (
+        df.where(F.col("X9").isNotNull() & F.col("X7").isNotNull())
+        .groupBy("X7")
+        .agg(F.min_by(F.col("X9"), order).alias("_known_size"))
+    )
     out = normalize_labels(df, "X3")
     out = impute_median(out, "X2", [["X1"], ["X5"], []], exact=exact)
-    out = replace_sentinel(out, "X4", "X5")
-    out = impute_from_key(
-        out, "X9", "X7", [source_rank(), F.col(spec.RECEIVED_AT), F.col(spec.ID)], spec.DEFAULT_OUTLET_SIZE
-    )
-    return out
+    out = out.join(vis, "X5", "left").join(sizes, "X7", "left")
+    return out.withColumns(
+        {
+            "X4": F.when(F.col("X4") == F.lit(0.0), F.col("_type_vis_mean")).otherwise(F.col("X4")),
+            "X9": F.coalesce(F.col("X9"), F.col("_known_size"), F.lit(spec.DEFAULT_OUTLET_SIZE)),
+        }
+    ).drop("_type_vis_mean", "_known_size")

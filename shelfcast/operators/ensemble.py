@@ -128,19 +128,30 @@ def _simplex_qp(a: np.ndarray, b: np.ndarray, w0: np.ndarray, iters: int = 5000)
 
 
 def _weighted_gram(rows: DataFrame, models: Sequence[str], w: np.ndarray, label: str, eps: float):
-    """One pass: MAE of blend w, and the Gram matrices weighted by 1 / max(|residual|, eps)."""
+    """One pass: MAE of blend w, and the Gram matrices weighted by 1 / max(|residual|, eps).
+
+    The weights arrive as a one-row table joined to every row, not as
+    literals, so every iteration runs the same generated code.
+    """
     m = len(models)
+    spark = rows.sparkSession
+    wrow = spark.createDataFrame([tuple(float(x) for x in w)], ", ".join(f"_w{i} double" for i in range(m)))
     blend = F.lit(0.0)
     for i, c in enumerate(models):
-        blend = blend + F.lit(float(w[i])) * F.col(c)
+        blend = blend + F.col(f"_w{i}") * F.col(c)
     r = F.col(label) - blend
-    wt = F.lit(1.0) / F.greatest(F.abs(r), F.lit(eps))
-    aggs = [F.avg(F.abs(r)).alias("mae")]
+    # Residual and row weight are computed once per row, before the aggregate.
+    prepared = rows.crossJoin(F.broadcast(wrow)).select(
+        *[F.col(c) for c in models], F.col(label), F.abs(r).alias("_ar"),
+        (F.lit(1.0) / F.greatest(F.abs(r), F.lit(eps))).alias("_wt"),
+    )
+    wt = F.col("_wt")
+    aggs = [F.avg("_ar").alias("mae")]
     for i in range(m):
         aggs.append(F.sum(wt * F.col(models[i]) * F.col(label)).alias(f"b_{i}"))
         for j in range(i, m):
             aggs.append(F.sum(wt * F.col(models[i]) * F.col(models[j])).alias(f"a_{i}_{j}"))
-    row = rows.agg(*aggs).first()
+    row = prepared.agg(*aggs).first()
     a = np.zeros((m, m))
     bv = np.zeros(m)
     for i in range(m):
@@ -164,13 +175,15 @@ def blend_maes(rows: DataFrame, models: Sequence[str], candidates: np.ndarray, l
 
 
 def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", starts: int = 20,
-              seed: int = 42, max_iter: int = 60, eps: float = 1e-6, tol: float = 1e-9) -> tuple[np.ndarray, float]:
+              seed: int = 42, max_iter: int = 40, eps: float = 1e-6, tol: float = 3e-5) -> tuple[np.ndarray, float]:
     """Non-negative weights summing to one that minimise the mean absolute error.
 
     Starts: uniform weights, each single model and ``starts`` Dirichlet draws,
-    all scored in one aggregate; the best start is refined by iteratively
-    reweighted least squares on the simplex, each step one aggregate of a
-    models-by-models matrix. Only improving steps are kept.
+    all scored in one aggregate. The best start is refined by iteratively
+    reweighted least squares on the simplex: each step is one aggregate that
+    returns the current MAE and a models-by-models weighted Gram matrix, and
+    the small constrained system is solved on the driver. The best weights
+    seen are kept, so the result is never worse than any start.
     """
     m = len(models)
     rng = np.random.RandomState(seed)
@@ -178,23 +191,20 @@ def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", star
     cands = np.array(cands)
     scores = blend_maes(rows, models, cands, label)
     best = int(np.argmin(scores))
-    w, best_mae = cands[best].copy(), float(scores[best])
+    w_best, best_mae = cands[best].copy(), float(scores[best])
+    w = w_best.copy()
+    stalls = 0
     for _ in range(max_iter):
         mae, a, bv = _weighted_gram(rows, models, w, label, eps)
-        if mae < best_mae:
-            best_mae = mae
-        w_new = _simplex_qp(a, bv, w)
-        new_mae = float(blend_maes(rows, models, np.array([w_new]), label)[0])
-        if new_mae < best_mae - tol * max(best_mae, 1e-12):
-            w, best_mae = w_new, new_mae
+        if mae < best_mae * (1 - tol):
+            stalls = 0
         else:
-            # A damped step toward the proposal before giving up.
-            half = 0.5 * (w + w_new)
-            half_mae = float(blend_maes(rows, models, np.array([half]), label)[0])
-            if half_mae < best_mae - tol * max(best_mae, 1e-12):
-                w, best_mae = half, half_mae
-            else:
-                break
-    w = np.maximum(w, 0.0)
-    w = w / w.sum()
-    return w, best_mae
+            stalls += 1
+        if mae < best_mae:
+            w_best, best_mae = w.copy(), mae
+        if stalls >= 2:
+            break
+        w = _simplex_qp(a, bv, w)
+    w_best = np.maximum(w_best, 0.0)
+    w_best = w_best / w_best.sum()
+    return w_best, best_mae

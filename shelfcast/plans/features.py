@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import spec
+from shelfcast.functions.columns import safe_ratio
 from shelfcast.functions.folds import fold_of, fold_sql
 from shelfcast.operators import binning, encoders, grouped, label_stats
 from shelfcast.operators.features import category_codes as _codes
@@ -167,21 +168,39 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> DataFrame:
     """All 48 numeric features plus the categorical columns behind the indicators.
 
-    One row per row_id with source, Y, fold_5 and fold_10. Each key set is
-    aggregated once: outlet (price mean and std, item count, visibility mean,
-    label stats), item type (visibility mean, label stats), item (price stats,
-    label stats), (item, outlet) and (type, outlet). Target encodings are
-    computed in long form and pivoted back by row id.
+    One row per row_id with source, Y, fold_5 and fold_10. Row-level features
+    come first (codes, transforms, deciles, folds); every group statistic is
+    then aggregated from that same base, one aggregate per key set, and
+    joined back once: outlet (price mean and std, item count, visibility
+    mean, label stats), item type (visibility mean, label stats), item (price
+    stats, label stats), (item, outlet) and (type, outlet). Target encodings
+    are computed in long form and pivoted back by row id. The base is
+    referenced a fixed number of times, so the plan does not grow with the
+    number of features.
     """
     base = with_folds(_transforms(_encoded_base(clean)))
-    base = grouped.group_pct_rank(base, "X6", "X7", "MRP_pct_in_outlet")
-    base = grouped.outlet_price_features(base)
-    base = grouped.visibility_ratio(base)
-    base = grouped.item_price_stats(base)
-    if leak_free_label_stats:
-        base = label_stats.label_stats_oof(base.withColumn("fold", F.col("fold_10")), "fold").drop("fold")
-    else:
-        base = label_stats.label_stats_features(base)
+    lab = (F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull()
+    y = F.when(lab, F.col(spec.LABEL))
+    outlet = grouped.group_aggregate(base, ["X7"], [
+        F.avg("X6").alias("_om"),
+        F.coalesce(F.stddev_samp("X6"), F.when(F.count("X6") > 0, F.lit(0.0))).alias("_os"),
+        F.count("X1").alias("Outlet_item_count"),
+        F.avg("X4").alias("_ov"),
+    ] + ([] if leak_free_label_stats else [
+        F.avg(y).alias("Out_Y_mean"), F.stddev_samp(y).alias("Out_Y_std"), F.median(y).alias("Out_Y_med"),
+    ]))
+    itype = grouped.group_aggregate(base, ["X5"], [F.avg("X4").alias("_tv")] + ([] if leak_free_label_stats else [
+        F.avg(y).alias("Item_Y_mean"), F.stddev_samp(y).alias("Item_Y_std"),
+    ]))
+    item = grouped.group_aggregate(base, ["X1"], [
+        F.avg("X6").alias("Item_MRP_mean"), F.stddev_samp("X6").alias("Item_MRP_std"),
+        F.min("X6").alias("Item_MRP_min"), F.max("X6").alias("Item_MRP_max"),
+    ] + ([] if leak_free_label_stats else [
+        F.avg(y).alias("ItemID_Y_mean"), F.stddev_samp(y).alias("ItemID_Y_std"), F.count(y).alias("ItemID_count"),
+    ]))
+    item_outlet = grouped.group_aggregate(base, ["X1", "X7"], [F.count("X6").alias("Item_Outlet_freq")])
+    type_outlet = grouped.group_aggregate(base, ["X5", "X7"], [F.avg("X6").alias("_tom")])
+    rank = grouped.pct_rank_lookup(base, "X6", "X7", "MRP_pct_in_outlet")
     te = encoders.oof_target_encoding(base.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold")
     te_wide = (
         te.groupBy(spec.ID)
@@ -189,7 +208,34 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
         .agg(F.first("enc"))
         .select(spec.ID, *[F.col(c).alias(f"{c}_bte") for c in spec.TARGET_ENCODED])
     )
-    out = base.join(te_wide, spec.ID, "left")
+    out = (
+        base.join(outlet, "X7", "left")
+        .join(itype, "X5", "left")
+        .join(item, "X1", "left")
+        .join(item_outlet, ["X1", "X7"], "left")
+        .join(type_outlet, ["X5", "X7"], "left")
+        .join(rank, ["X7", "X6"], "left")
+        .join(te_wide, spec.ID, "left")
+    )
+    x6 = F.col("X6")
+    out = out.withColumns({
+        "MRP_dev_outlet": x6 - F.col("_om"),
+        "MRP_ratio_outlet": safe_ratio(x6, F.col("_om"), spec.EPS),
+        "Outlet_price_diversity": safe_ratio(F.col("_os"), F.col("_om"), spec.EPS),
+        "Vis_dev_outlet": F.col("X4") - F.col("_ov"),
+        "MRP_dev_type_outlet": x6 - F.col("_tom"),
+        "Vis_Ratio": safe_ratio("X4", "_tv", spec.EPS),
+        "MRP_dev_from_item_mean": x6 - F.col("Item_MRP_mean"),
+    })
+    if leak_free_label_stats:
+        stats = label_stats.label_stats_oof(base.withColumn("fold", F.col("fold_10")), "fold").select(
+            spec.ID, *label_stats.LABEL_STAT_COLUMNS)
+        out = out.join(stats, spec.ID, "left")
+    else:
+        out = out.withColumns({
+            "ItemID_Y_std": F.coalesce(F.col("ItemID_Y_std"), F.lit(0.0)),
+            "ItemID_count": F.coalesce(F.col("ItemID_count"), F.lit(0)).cast("bigint"),
+        })
     keep = [spec.ID, spec.SOURCE, spec.LABEL, "fold_5", "fold_10"] + spec.NUMERIC_FEATURES + [
         c for c in spec.ONE_HOT if c not in spec.NUMERIC_FEATURES
     ]
