@@ -58,6 +58,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
