@@ -394,3 +394,16 @@ WRITE_SUBMISSION_SQL = f"""WITH {_STORE_SQL},
 ab AS (SELECT row_id, first(source ORDER BY source NULLS LAST) AS source, avg(prediction) AS prediction
        FROM st GROUP BY row_id)
 SELECT t.row_id, ab.prediction AS Y FROM submission_template t JOIN ab ON t.row_id = ab.row_id AND ab.source = 'test'"""
+
+INPUT_REPEAT_REPORT_SQL = """
+WITH d1 AS (SELECT DISTINCT * FROM train_rows),
+l1 AS (SELECT row_id, max(received_at) AS m, count(DISTINCT received_at) AS v FROM d1 GROUP BY row_id),
+d2 AS (SELECT DISTINCT * FROM test_rows),
+l2 AS (SELECT row_id, max(received_at) AS m, count(DISTINCT received_at) AS v FROM d2 GROUP BY row_id)
+SELECT 'train_rows' AS table_name, (SELECT count(*) FROM train_rows) AS rows, (SELECT count(*) FROM d1) AS distinct_rows,
+  (SELECT count(*) FROM l1) AS row_ids, (SELECT count(*) FROM l1 WHERE v > 1) AS multi_version_row_ids,
+  (SELECT count(*) FROM d1 JOIN l1 USING (row_id) WHERE d1.received_at < l1.m) AS superseded_rows
+UNION ALL
+SELECT 'test_rows', (SELECT count(*) FROM test_rows), (SELECT count(*) FROM d2), (SELECT count(*) FROM l2),
+  (SELECT count(*) FROM l2 WHERE v > 1),
+  (SELECT count(*) FROM d2 JOIN l2 USING (row_id) WHERE d2.received_at < l2.m)"""

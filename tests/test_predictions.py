@@ -25,11 +25,14 @@ CASES = [
     (P.residual_table, P.RESIDUAL_TABLE_SQL, ["row_id"]),
     (P.best_model_by_family, P.BEST_MODEL_BY_FAMILY_SQL, ["family"]),
     (P.table_shapes, P.TABLE_SHAPES_SQL, ["table_name"]),
+    (P.input_repeat_report, P.INPUT_REPEAT_REPORT_SQL, ["table_name"]),
     (P.append_pseudo_labels, P.APPEND_PSEUDO_LABELS_SQL, ["row_id"]),
     (P.write_submission, P.WRITE_SUBMISSION_SQL, ["row_id"]),
     (PD.target_histogram, PD.TARGET_HISTOGRAM_SQL, ["bin"]),
     (PD.target_box_stats, PD.TARGET_BOX_STATS_SQL, ["grp"]),
     (PD.prediction_density, PD.PREDICTION_DENSITY_SQL, ["grid", "x_bin", "y_bin"]),
+    (PD.price_target_density, PD.PRICE_TARGET_DENSITY_SQL, ["x_bin", "y_bin"]),
+    (PD.feature_correlation_matrix, PD.FEATURE_CORRELATION_MATRIX_SQL, ["a", "b"]),
 ]
 
 
