@@ -66,6 +66,11 @@ def apply_blend(preds: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def top_weights(weights: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Blend weights strictly above ``threshold``, largest first (ties by model name)."""
+    return weights.where(F.col("weight") > F.lit(threshold)).orderBy(F.col("weight").desc(), F.col("model"))
+
+
 def complete_rows(preds: DataFrame, models: Sequence[str]) -> DataFrame:
     """Wide rows with a prediction from every listed model."""
     wide = prediction_matrix(preds, models)

@@ -40,3 +40,14 @@ def price_transforms(df: DataFrame) -> DataFrame:
             "Price_Per_Weight": finite_or_null(safe_ratio(x6, "X2", spec.EPS)),
         }
     )
+
+
+def align_columns(df: DataFrame, like: list[str], fill: float = 0.0) -> DataFrame:
+    """Columns of ``like`` in that order; missing ones are added as ``fill``, extra ones dropped."""
+    present = set(df.columns)
+    return df.select(*[F.col(c) if c in present else F.lit(fill).alias(c) for c in like])
+
+
+def fill_constant(df: DataFrame, values: dict) -> DataFrame:
+    """Replaces NULLs in the named columns with constants."""
+    return df.fillna(values)

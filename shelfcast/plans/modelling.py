@@ -10,6 +10,7 @@ and every fit reads it. Presets and the compute budget are in
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -113,7 +114,8 @@ def _fold_store_path(root: str, model: str) -> str:
     return f"{root}/model={model}"
 
 
-def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget: M.Budget = M.QUICK) -> DataFrame:
+def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget: M.Budget = M.QUICK,
+          parallel_models: int = 3) -> DataFrame:
     """Runs each preset out of fold and writes its predictions under ``store_root``.
 
     A model whose predictions are already complete in the store (a
@@ -122,12 +124,17 @@ def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for p in presets:
+
+    def run(p: M.ModelPreset) -> None:
         path = _fold_store_path(store_root, p.name)
         jp = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
         if jp.getFileSystem(conf).exists(jp):
-            continue
+            return
         M.oof_predictions(data, p, budget=budget).write.mode("overwrite").parquet(path)
+
+    # Models are independent: a few are fitted side by side.
+    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
+        list(pool.map(run, presets))
     return spark.read.parquet(*[_fold_store_path(store_root, p.name) for p in presets]).select(
         spec.ID, spec.SOURCE, "fold", "model", "prediction"
     )
@@ -194,19 +201,22 @@ def trial_preset(t: dict) -> M.ModelPreset:
 
 
 def tune_boosting(spark: SparkSession, data_dir: str, trials: int = 40, budget: M.Budget = M.QUICK,
-                  out_path: str | None = None) -> DataFrame:
+                  out_path: str | None = None, parallel_trials: int = 4) -> DataFrame:
     """Forty seeded trials of the leaf-wise boosting preset scored by 5-fold mean MAE; the table is written."""
     data = model_table(spark, data_dir, fold_col="fold_5")
     try:
         labelled = data.where(F.col("fold").isNotNull() & F.col("label").isNotNull())
-        rows = []
-        for t in draw_trials(trials):
-            p = trial_preset(t)
-            preds = M.oof_predictions(labelled, p, k=spec.ENCODING_FOLDS, budget=budget)
+
+        def score(t: dict) -> tuple:
+            preds = M.oof_predictions(labelled, trial_preset(t), k=spec.ENCODING_FOLDS, budget=budget)
             scored = preds.join(labelled.select(spec.ID, "label"), spec.ID)
             cv = metrics.cv_score(scored, ["model"], "fold").first()
-            rows.append((t["trial"], t["step_size"], t["leaves"], t["depth"], t["min_rows_per_leaf"],
-                         t["row_fraction"], t["feature_fraction"], t["l1"], t["l2"], float(cv.cv_mae)))
+            return (t["trial"], t["step_size"], t["leaves"], t["depth"], t["min_rows_per_leaf"],
+                    t["row_fraction"], t["feature_fraction"], t["l1"], t["l2"], float(cv.cv_mae))
+
+        # Trials are independent: a few run side by side, each fitting its folds concurrently.
+        with ThreadPoolExecutor(max_workers=parallel_trials) as pool:
+            rows = list(pool.map(score, draw_trials(trials)))
     finally:
         data.unpersist()
     best = min(range(len(rows)), key=lambda i: (rows[i][-1], rows[i][0]))

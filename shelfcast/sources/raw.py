@@ -48,11 +48,25 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads Parquet, or a headered CSV when the path ends in ``.csv``, with an explicit schema.
+
+    CSV files without a column of the schema (a test file has no label) get
+    that column as NULL; no type inference pass is made.
+    """
+    if path.lower().endswith(".csv"):
+        header = spark.read.option("header", True).csv(path).columns
+        present = T.StructType([f for f in schema.fields if f.name in header])
+        df = spark.read.option("header", True).schema(present).csv(path)
+        return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_rows(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """Reads a landing table with an explicit schema; NaN in numeric columns becomes NULL."""
     schema = TRAIN_SCHEMA if labelled else TEST_SCHEMA
-    df = spark.read.schema(schema).parquet(path)
-    return clean_nans(df)
+    return clean_nans(read_table(spark, path, schema))
 
 
 def clean_nans(df: DataFrame) -> DataFrame:
