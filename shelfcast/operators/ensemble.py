@@ -20,8 +20,13 @@ KEY = ["row_id", "model"]
 
 
 def dedupe_predictions(preds: DataFrame) -> DataFrame:
-    """One row per (row_id, model); repeats are exact copies, so any one is kept."""
-    return preds.dropDuplicates(KEY)
+    """One row per (row_id, model).
+
+    Rows equal in (row_id, model) are copies of one another, so removing
+    whole-row duplicates is enough; with every column a grouping key this is
+    a hash aggregate without a sort, combined map-side.
+    """
+    return preds.distinct()
 
 
 def row_attributes():
@@ -212,4 +217,6 @@ def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", star
         w = _simplex_qp(a, bv, w)
     w_best = np.maximum(w_best, 0.0)
     w_best = w_best / w_best.sum()
+    # The reported error is that of the final, normalised weights.
+    best_mae = float(blend_maes(rows, models, np.array([w_best]), label)[0])
     return w_best, best_mae
