@@ -57,19 +57,20 @@ def target_encoding_table(
     return out.select("column", "value", "n", "y_mean", enc.alias("enc"), "prior")
 
 
-def oof_target_encoding(
+def oof_encoding_lookup(
     rows: DataFrame,
     cols: Sequence[str],
     fold_col: str = "fold",
     target: str = spec.LABEL,
     m: float = spec.SMOOTHING,
-) -> DataFrame:
-    """(row_id, source, fold, column, enc) for every row and column.
-
-    Labelled rows (non-NULL fold) use labels outside their own fold:
-    enc = (S - s + m * mu) / (N - n + m), with value totals S, N and own-fold
-    s, n. Other rows use the full-data encoding. NULL or unseen values give mu.
-    All folds come from one aggregate per (column, value, fold).
+) -> tuple[DataFrame, DataFrame]:
+    """(column, value, _fk, _enc) and the one-row prior table (_mu).
+
+    ``_fk`` is the fold whose labels are left out, or -1 for the full-data
+    encoding: enc = (S - s + m * mu) / (N - n + m), with value totals S, N and
+    own-fold s, n, all from one aggregate per (column, value, fold). The
+    lookup has one row per value and fold, so its size follows the columns'
+    cardinality, not the row count.
     """
     labelled = rows.where(F.col(fold_col).isNotNull() & F.col(target).isNotNull())
     mu = labelled.agg(F.avg(target).alias("_mu"))
@@ -78,19 +79,35 @@ def oof_target_encoding(
         F.sum(target).alias("_own_s"), F.count(F.lit(1)).alias("_own_n")
     )
     totals = per_fold.groupBy("column", "value").agg(F.sum("_own_s").alias("_tot_s"), F.sum("_own_n").alias("_tot_n"))
-    # The full-data encoding is stored under fold -1, used by rows without a fold.
     full = totals.select("column", "value", F.lit(-1).alias(fold_col), F.lit(0.0).alias("_own_s"),
                          F.lit(0).cast("bigint").alias("_own_n"), "_tot_s", "_tot_n")
     lookup = per_fold.join(totals, ["column", "value"]).select(
         "column", "value", fold_col, "_own_s", "_own_n", "_tot_s", "_tot_n"
     ).unionByName(full)
     mf = F.lit(float(m))
-    lookup = lookup.crossJoin(F.broadcast(mu)).select(
+    lookup = lookup.crossJoin(F.broadcast(mu)).select(  # mu: one row
         "column",
         "value",
-        F.col(fold_col).alias("_fk"),
-        ((F.col("_tot_s") - F.col("_own_s") + mf * F.col("_mu")) / (F.col("_tot_n") - F.col("_own_n") + mf)).alias("_enc"),
+        F.col(fold_col).cast("int").alias("_fk"),
+        ((F.col("_tot_s") - F.col("_own_s") + mf * F.col("_mu")) / (F.col("_tot_n") - F.col("_own_n") + mf)).alias(
+            "_enc"),
     )
+    return lookup, mu
+
+
+def oof_target_encoding(
+    rows: DataFrame,
+    cols: Sequence[str],
+    fold_col: str = "fold",
+    target: str = spec.LABEL,
+    m: float = spec.SMOOTHING,
+) -> DataFrame:
+    """(row_id, source, fold, column, enc) for every row and column.
+
+    Labelled rows (non-NULL fold) use labels outside their own fold; other
+    rows use the full-data encoding; NULL or unseen values give mu.
+    """
+    lookup, mu = oof_encoding_lookup(rows, cols, fold_col, target, m)
     all_vals = long_values(rows, cols, keep=[spec.ID, spec.SOURCE, fold_col]).withColumn(
         "_fk", F.coalesce(F.col(fold_col), F.lit(-1))
     )
@@ -104,6 +121,36 @@ def oof_target_encoding(
     )
 
 
+def attach_oof_encodings(
+    rows: DataFrame,
+    cols: Sequence[str],
+    fold_col: str = "fold",
+    target: str = spec.LABEL,
+    m: float = spec.SMOOTHING,
+    suffix: str = "_bte",
+    stats_from: DataFrame | None = None,
+) -> DataFrame:
+    """Adds ``<col><suffix>`` to every row, with the rules of :func:`oof_target_encoding`.
+
+    ``stats_from`` (default ``rows``) is the table the lookup is aggregated
+    from, when ``rows`` is a wider plan over the same rows.
+
+    One join per column on (value, fold key) against that column's slice of
+    the lookup; the row table itself is never shuffled when the slices are
+    small enough to broadcast, which the planner decides at run time.
+    """
+    lookup, mu = oof_encoding_lookup(rows if stats_from is None else stats_from, cols, fold_col, target, m)
+    out = rows.withColumn("_fk", F.coalesce(F.col(fold_col), F.lit(-1))).crossJoin(F.broadcast(mu))
+    for c in cols:
+        part = lookup.where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias("_v"), F.col("_fk").alias("_fk2"), F.col("_enc").alias("_e")
+        )
+        cond = (F.col(c).cast("string") == F.col("_v")) & (F.col("_fk") == F.col("_fk2"))
+        out = out.join(part, cond, "left").withColumn(f"{c}{suffix}", F.coalesce(F.col("_e"), F.col("_mu"))).drop(
+            "_v", "_fk2", "_e")
+    return out.drop("_fk", "_mu")
+
+
 def encode_with_table(rows: DataFrame, table: DataFrame, cols: Sequence[str], prefix: str = "enc_") -> DataFrame:
     """Adds ``<prefix><col>`` from a target-encoding table; unseen or NULL values get the prior."""
     prior = table.agg(F.first("prior").alias("_prior"))

@@ -174,7 +174,7 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
     joined back once: outlet (price mean and std, item count, visibility
     mean, label stats), item type (visibility mean, label stats), item (price
     stats, label stats), (item, outlet) and (type, outlet). Target encodings
-    are computed in long form and pivoted back by row id. The base is
+    join per column from one lookup of (value, fold) rows. The base is
     referenced a fixed number of times, so the plan does not grow with the
     number of features.
     """
@@ -201,13 +201,6 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
     item_outlet = grouped.group_aggregate(base, ["X1", "X7"], [F.count("X6").alias("Item_Outlet_freq")])
     type_outlet = grouped.group_aggregate(base, ["X5", "X7"], [F.avg("X6").alias("_tom")])
     rank = grouped.pct_rank_lookup(base, "X6", "X7", "MRP_pct_in_outlet")
-    te = encoders.oof_target_encoding(base.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold")
-    te_wide = (
-        te.groupBy(spec.ID)
-        .pivot("column", spec.TARGET_ENCODED)
-        .agg(F.first("enc"))
-        .select(spec.ID, *[F.col(c).alias(f"{c}_bte") for c in spec.TARGET_ENCODED])
-    )
     out = (
         base.join(outlet, "X7", "left")
         .join(itype, "X5", "left")
@@ -215,8 +208,11 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
         .join(item_outlet, ["X1", "X7"], "left")
         .join(type_outlet, ["X5", "X7"], "left")
         .join(rank, ["X7", "X6"], "left")
-        .join(te_wide, spec.ID, "left")
     )
+    out = encoders.attach_oof_encodings(
+        out.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold",
+        stats_from=base.withColumn("fold", F.col("fold_5")),
+    ).drop("fold")
     x6 = F.col("X6")
     out = out.withColumns({
         "MRP_dev_outlet": x6 - F.col("_om"),
