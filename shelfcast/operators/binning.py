@@ -1,8 +1,8 @@
 """Quantile bins and equal-width bins.
 
 Bin edges are computed by one global aggregate (a single row, a few doubles)
-and attached to every row through a broadcast of that one row, so the
-row-level data is never shuffled for binning.
+used as a scalar subquery, so the row-level data is never shuffled or joined
+for binning.
 """
 
 from __future__ import annotations
@@ -25,24 +25,30 @@ def quantile_edges(df: DataFrame, col: str, q: int = 10, exact: bool = True, acc
     return df.agg(F.array_distinct(F.array_sort(agg)).alias("edges"))
 
 
-def bin_by_edges(value: Column, edges: Column) -> Column:
+def bin_by_edges(value: Column, edges: Column, q: int) -> Column:
     """Right-closed bin from 0: the number of interior edges strictly below the value.
 
-    NULL value, or a single distinct edge, gives NULL.
+    ``edges`` holds at most q + 1 distinct ascending values; the interior ones
+    are the 2nd to the second-to-last. NULL value, or a single distinct edge,
+    gives NULL.
     """
     n = F.size(edges)
-    interior = F.slice(edges, 2, F.greatest(n - 2, F.lit(0)))
-    count_below = F.size(F.filter(interior, lambda e: e < value))
-    return F.when(value.isNotNull() & (n > 1), count_below).cast("int")
+    below = F.lit(0)
+    for j in range(2, q + 1):
+        inside = (F.lit(j) <= n - F.lit(1)) & (F.try_element_at(edges, F.lit(j)) < value)
+        below = below + F.when(inside, F.lit(1)).otherwise(F.lit(0))
+    return F.when(value.isNotNull() & (n > 1), below).cast("int")
 
 
 def quantile_bin(
     df: DataFrame, col: str, out_col: str, q: int = 10, exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:
-    """Equal-frequency bins of ``col`` with merged duplicate edges (see ``bin_by_edges``)."""
-    edges = quantile_edges(df, col, q, exact, accuracy)
-    out = df.crossJoin(F.broadcast(edges))  # one row of q + 1 doubles
-    return out.withColumn(out_col, bin_by_edges(F.col(col), F.col("edges"))).drop("edges")
+    """Equal-frequency bins of ``col`` with merged duplicate edges (see ``bin_by_edges``).
+
+    The edges are one scalar subquery (q + 1 doubles) evaluated once.
+    """
+    edges = quantile_edges(df, col, q, exact, accuracy).scalar()
+    return df.withColumn(out_col, bin_by_edges(F.col(col), edges, q))
 
 
 def axis_range(df: DataFrame, col: str, prefix: str) -> list[Column]:

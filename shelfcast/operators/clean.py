@@ -62,8 +62,10 @@ def impute_median(
             stats = out.where(present).groupBy(*keys).agg(_median(col, exact, accuracy).alias(fill))
             out = out.join(stats, list(keys), "left")
         else:
-            stats = out.agg(_median(col, exact, accuracy).alias(fill))
-            out = out.crossJoin(F.broadcast(stats))  # one row
+            # The overall median is a scalar subquery: one value, no join.
+            overall = out.agg(_median(col, exact, accuracy).alias(fill)).scalar()
+            out = out.withColumn(col, F.coalesce(F.col(col), overall))
+            continue
         out = out.withColumn(col, F.coalesce(F.col(col), F.col(fill))).drop(fill)
     return out
 

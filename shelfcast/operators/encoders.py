@@ -49,12 +49,11 @@ def target_encoding_table(
 
     enc = (n * y_mean + m * mu) / (n + m) with mu the mean over all labelled rows.
     """
-    mu = labelled.agg(F.avg(target).alias("prior"))
+    mu = labelled.agg(F.avg(target)).scalar()
     vals = long_values(labelled, cols, keep=[target]).where(F.col("value").isNotNull())
     stats = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("y_mean"))
-    out = stats.crossJoin(F.broadcast(mu))  # one row
-    enc = (F.col("n") * F.col("y_mean") + F.lit(float(m)) * F.col("prior")) / (F.col("n") + F.lit(float(m)))
-    return out.select("column", "value", "n", "y_mean", enc.alias("enc"), "prior")
+    enc = (F.col("n") * F.col("y_mean") + F.lit(float(m)) * mu) / (F.col("n") + F.lit(float(m)))
+    return stats.select("column", "value", "n", "y_mean", enc.alias("enc"), mu.alias("prior"))
 
 
 def oof_encoding_lookup(
@@ -64,7 +63,7 @@ def oof_encoding_lookup(
     target: str = spec.LABEL,
     m: float = spec.SMOOTHING,
 ) -> tuple[DataFrame, DataFrame]:
-    """(column, value, _fk, _enc) and the one-row prior table (_mu).
+    """(column, value, _fk, _enc) and the prior mu as a scalar-subquery column.
 
     ``_fk`` is the fold whose labels are left out, or -1 for the full-data
     encoding: enc = (S - s + m * mu) / (N - n + m), with value totals S, N and
@@ -73,7 +72,7 @@ def oof_encoding_lookup(
     cardinality, not the row count.
     """
     labelled = rows.where(F.col(fold_col).isNotNull() & F.col(target).isNotNull())
-    mu = labelled.agg(F.avg(target).alias("_mu"))
+    mu = labelled.agg(F.avg(target)).scalar()
     lab_vals = long_values(labelled, cols, keep=[target, fold_col]).where(F.col("value").isNotNull())
     per_fold = lab_vals.groupBy("column", "value", fold_col).agg(
         F.sum(target).alias("_own_s"), F.count(F.lit(1)).alias("_own_n")
@@ -85,12 +84,11 @@ def oof_encoding_lookup(
         "column", "value", fold_col, "_own_s", "_own_n", "_tot_s", "_tot_n"
     ).unionByName(full)
     mf = F.lit(float(m))
-    lookup = lookup.crossJoin(F.broadcast(mu)).select(  # mu: one row
+    lookup = lookup.select(
         "column",
         "value",
         F.col(fold_col).cast("int").alias("_fk"),
-        ((F.col("_tot_s") - F.col("_own_s") + mf * F.col("_mu")) / (F.col("_tot_n") - F.col("_own_n") + mf)).alias(
-            "_enc"),
+        ((F.col("_tot_s") - F.col("_own_s") + mf * mu) / (F.col("_tot_n") - F.col("_own_n") + mf)).alias("_enc"),
     )
     return lookup, mu
 
@@ -111,13 +109,13 @@ def oof_target_encoding(
     all_vals = long_values(rows, cols, keep=[spec.ID, spec.SOURCE, fold_col]).withColumn(
         "_fk", F.coalesce(F.col(fold_col), F.lit(-1))
     )
-    joined = all_vals.join(lookup, ["column", "value", "_fk"], "left").crossJoin(F.broadcast(mu))
+    joined = all_vals.join(lookup, ["column", "value", "_fk"], "left")
     return joined.select(
         spec.ID,
         spec.SOURCE,
         F.col(fold_col).cast("int").alias(fold_col),
         "column",
-        F.coalesce(F.col("_enc"), F.col("_mu")).alias("enc"),
+        F.coalesce(F.col("_enc"), mu).alias("enc"),
     )
 
 
@@ -140,27 +138,27 @@ def attach_oof_encodings(
     small enough to broadcast, which the planner decides at run time.
     """
     lookup, mu = oof_encoding_lookup(rows if stats_from is None else stats_from, cols, fold_col, target, m)
-    out = rows.withColumn("_fk", F.coalesce(F.col(fold_col), F.lit(-1))).crossJoin(F.broadcast(mu))
+    out = rows.withColumn("_fk", F.coalesce(F.col(fold_col), F.lit(-1)))
     for c in cols:
         part = lookup.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias("_v"), F.col("_fk").alias("_fk2"), F.col("_enc").alias("_e")
         )
         cond = (F.col(c).cast("string") == F.col("_v")) & (F.col("_fk") == F.col("_fk2"))
-        out = out.join(part, cond, "left").withColumn(f"{c}{suffix}", F.coalesce(F.col("_e"), F.col("_mu"))).drop(
+        out = out.join(part, cond, "left").withColumn(f"{c}{suffix}", F.coalesce(F.col("_e"), mu)).drop(
             "_v", "_fk2", "_e")
-    return out.drop("_fk", "_mu")
+    return out.drop("_fk")
 
 
 def encode_with_table(rows: DataFrame, table: DataFrame, cols: Sequence[str], prefix: str = "enc_") -> DataFrame:
     """Adds ``<prefix><col>`` from a target-encoding table; unseen or NULL values get the prior."""
-    prior = table.agg(F.first("prior").alias("_prior"))
-    out = rows.crossJoin(F.broadcast(prior))
+    prior = table.agg(F.first("prior")).scalar()
+    out = rows
     for c in cols:
         lk = table.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("enc").alias(f"_e_{c}")
         )
         out = out.join(lk, out[c].cast("string") == lk[f"_v_{c}"], "left")
-        out = out.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"_e_{c}"), F.col("_prior"))).drop(
+        out = out.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"_e_{c}"), prior)).drop(
             f"_v_{c}", f"_e_{c}"
         )
-    return out.drop("_prior")
+    return out

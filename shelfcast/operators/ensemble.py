@@ -59,15 +59,15 @@ def apply_blend(preds: DataFrame, weights: DataFrame) -> DataFrame:
     The weight table has one row per model, so it is broadcast.
     """
     w = weights.where(F.col("weight") != F.lit(0.0))
-    needed = w.agg(F.count(F.lit(1)).alias("_needed"))
+    needed = w.agg(F.count(F.lit(1)).alias("_needed")).scalar()
     attrs = preds.groupBy("row_id").agg(*row_attributes())
     parts = preds.join(F.broadcast(w), "model").groupBy("row_id").agg(
         F.sum(F.col("weight") * F.col("prediction")).alias("_sum"), F.count(F.lit(1)).alias("_have")
     )
-    out = attrs.join(parts, "row_id", "left").crossJoin(F.broadcast(needed))
+    out = attrs.join(parts, "row_id", "left")
     return out.select(
         "row_id", "source", "fold",
-        F.when(F.col("_have") == F.col("_needed"), F.col("_sum")).alias("prediction"),
+        F.when(F.col("_have") == needed, F.col("_sum")).alias("prediction"),
     )
 
 
@@ -140,18 +140,15 @@ def _simplex_qp(a: np.ndarray, b: np.ndarray, w0: np.ndarray, iters: int = 5000)
 def _weighted_gram(rows: DataFrame, models: Sequence[str], w: np.ndarray, label: str, eps: float):
     """One pass: MAE of blend w, and the Gram matrices weighted by 1 / max(|residual|, eps).
 
-    The weights arrive as a one-row table joined to every row, not as
-    literals, so every iteration runs the same generated code.
+    The residual and the row weight are computed once per row, before the
+    aggregate.
     """
     m = len(models)
-    spark = rows.sparkSession
-    wrow = spark.createDataFrame([tuple(float(x) for x in w)], ", ".join(f"_w{i} double" for i in range(m)))
     blend = F.lit(0.0)
     for i, c in enumerate(models):
-        blend = blend + F.col(f"_w{i}") * F.col(c)
+        blend = blend + F.lit(float(w[i])) * F.col(c)
     r = F.col(label) - blend
-    # Residual and row weight are computed once per row, before the aggregate.
-    prepared = rows.crossJoin(F.broadcast(wrow)).select(
+    prepared = rows.select(
         *[F.col(c) for c in models], F.col(label), F.abs(r).alias("_ar"),
         (F.lit(1.0) / F.greatest(F.abs(r), F.lit(eps))).alias("_wt"),
     )

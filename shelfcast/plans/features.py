@@ -154,9 +154,11 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(spec.SOURCE) == "test").alias("test_rows_n"),
     )
     levels = encoders.level_counts(df, spec.ONE_HOT).agg(
-        F.sum(F.greatest(F.col("levels") - 1, F.lit(0))).cast("bigint").alias("indicator_columns")
+        F.coalesce(F.sum(F.greatest(F.col("levels") - 1, F.lit(0))), F.lit(0)).cast("bigint")
+    ).scalar()
+    out = counts.withColumns(
+        {"indicator_columns": levels, "numeric_columns": F.lit(len(spec.NUMERIC_FEATURES))}
     )
-    out = counts.crossJoin(levels).withColumn("numeric_columns", F.lit(len(spec.NUMERIC_FEATURES)))
     return out.select(
         "train_rows_n", "test_rows_n", "numeric_columns", "indicator_columns",
         (F.col("numeric_columns") + F.col("indicator_columns")).cast("bigint").alias("features"),

@@ -22,7 +22,8 @@ from shelfcast.functions.columns import flag
 from shelfcast.operators import ensemble, metrics, ridge
 from shelfcast.operators import models as M
 from shelfcast.plans import predictions as PP
-from shelfcast.plans.cleaning import write_clean_rows
+from shelfcast.functions.folds import fold_sql
+from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, write_clean_rows
 from shelfcast.plans.features import with_folds, write_feature_table
 from shelfcast.session import run_dir
 
@@ -340,3 +341,47 @@ def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, nam
         return spark.read.parquet(f"{root}/leaderboard")
     finally:
         data.unpersist()
+
+
+# ---------------------------------------------------------------- SQL oracles
+
+# The three-feature ridge in closed form: centred normal equations per left-out
+# fold, solved by Cramer's rule; rows without a fold use the mean of the ten models.
+RIDGE_OOF_PREDICTIONS_SQL = f"""WITH {CLEAN_STEPS_SQL},
+r AS (
+  SELECT row_id, source, Y,
+    CASE WHEN source = 'train' AND Y IS NOT NULL THEN {fold_sql('row_id', 10)} END AS fold,
+    X6 AS x1, CAST(2026 - X8 AS DOUBLE) AS x2, CASE WHEN X11 = 'Grocery Store' THEN 1.0 ELSE 0.0 END AS x3
+  FROM cleaned
+),
+t AS (SELECT * FROM r WHERE fold IS NOT NULL AND x1 IS NOT NULL AND x2 IS NOT NULL),
+folds AS (SELECT CAST(range AS INTEGER) AS f FROM range(10)),
+s AS (
+  SELECT f, CAST(count(*) AS DOUBLE) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(Y) AS sy,
+    sum(x1 * x1) AS s11, sum(x1 * x2) AS s12, sum(x1 * x3) AS s13, sum(x2 * x2) AS s22, sum(x2 * x3) AS s23,
+    sum(x3 * x3) AS s33, sum(x1 * Y) AS s1y, sum(x2 * Y) AS s2y, sum(x3 * Y) AS s3y
+  FROM t JOIN folds ON t.fold <> folds.f GROUP BY f
+),
+c AS (
+  SELECT f, s1 / n AS m1, s2 / n AS m2, s3 / n AS m3, sy / n AS my,
+    s11 - s1 * s1 / n + 5 AS a11, s12 - s1 * s2 / n AS a12, s13 - s1 * s3 / n AS a13,
+    s22 - s2 * s2 / n + 5 AS a22, s23 - s2 * s3 / n AS a23, s33 - s3 * s3 / n + 5 AS a33,
+    s1y - s1 * sy / n AS b1, s2y - s2 * sy / n AS b2, s3y - s3 * sy / n AS b3
+  FROM s
+),
+d AS (SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det
+      FROM c),
+w AS (
+  SELECT f, m1, m2, m3, my,
+    (b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3)) / det AS w1,
+    (a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13)) / det AS w2,
+    (a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13)) / det AS w3
+  FROM d
+),
+cf AS (SELECT f, my - (m1 * w1 + m2 * w2 + m3 * w3) AS b, w1, w2, w3 FROM w),
+mean_cf AS (SELECT avg(b) AS b, avg(w1) AS w1, avg(w2) AS w2, avg(w3) AS w3 FROM cf)
+SELECT r.row_id, r.source, r.fold,
+  CASE WHEN r.x1 IS NULL OR r.x2 IS NULL THEN NULL
+       WHEN r.fold IS NOT NULL THEN cf.b + cf.w1 * r.x1 + cf.w2 * r.x2 + cf.w3 * r.x3
+       ELSE a.b + a.w1 * r.x1 + a.w2 * r.x2 + a.w3 * r.x3 END AS prediction
+FROM r CROSS JOIN mean_cf a LEFT JOIN cf ON r.fold = cf.f"""

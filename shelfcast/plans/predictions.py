@@ -75,9 +75,7 @@ def prediction_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_target").isNotNull()).alias("_matched"),
         F.count_if((F.col("_null_fold") == 1) & (F.col("source") == "train")).alias("null_fold"),
     )
-    grid = preds.select("model").distinct().crossJoin(
-        spark.createDataFrame([("train",), ("test",)], "source string")
-    )
+    grid = preds.select("model").distinct().withColumn("source", F.explode(F.array(F.lit("train"), F.lit("test"))))
     out = grid.join(per, ["model", "source"], "left").join(target_n, "source", "left").fillna(
         0, subset=["predicted", "_matched", "null_fold", "_targets"]
     )
@@ -288,9 +286,12 @@ def input_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         total = raw_df.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
-            total.crossJoin(counts).crossJoin(ids).select(
-                F.lit(name).alias("table_name"), "rows", "distinct_rows", "row_ids", "multi_version_row_ids",
-                "superseded_rows",
+            total.select(
+                F.lit(name).alias("table_name"), "rows",
+                counts.select("distinct_rows").scalar().alias("distinct_rows"),
+                ids.select("row_ids").scalar().alias("row_ids"),
+                ids.select("multi_version_row_ids").scalar().alias("multi_version_row_ids"),
+                counts.select("superseded_rows").scalar().alias("superseded_rows"),
             )
         )
     return parts[0].unionByName(parts[1])

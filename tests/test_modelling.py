@@ -13,6 +13,8 @@ from shelfcast.plans import modelling as PM
 from shelfcast.plans.cleaning import write_clean_rows
 from shelfcast.plans.features import with_folds
 
+from conftest import assert_same_rows, duck_frame
+
 
 def _ridge_inputs(spark, data_dir):
     rows = with_folds(write_clean_rows(spark, data_dir)).toPandas()
@@ -81,3 +83,8 @@ def test_trials_in_range():
         for name, (lo, hi, _) in PM.TUNING_SPACE.items():
             assert lo <= t[name] <= hi
     assert PM.draw_trials(5) == PM.draw_trials(5)
+
+
+def test_ridge_oof_matches_sql(spark, odd_dir):
+    got = PM.ridge_oof_predictions(spark, odd_dir)
+    assert_same_rows(got, duck_frame(odd_dir, PM.RIDGE_OOF_PREDICTIONS_SQL), ["row_id"], rel=1e-7, abs_=1e-7)
