@@ -119,9 +119,9 @@ def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget
           parallel_models: int = 3) -> DataFrame:
     """Runs each preset out of fold and writes its predictions under ``store_root``.
 
-    A model whose predictions are already complete in the store (a
-    ``_SUCCESS`` marker) is not refitted, so a stopped sweep resumes where it
-    stopped.
+    Each fold model's predictions are written as soon as it is fitted (under
+    ``<store_root>_folds``); a model or fold model whose output is already
+    complete is not refitted, so a stopped sweep resumes where it stopped.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -131,7 +131,8 @@ def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget
         jp = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
         if jp.getFileSystem(conf).exists(jp):
             return
-        M.oof_predictions(data, p, budget=budget).write.mode("overwrite").parquet(path)
+        parts = f"{store_root}_folds/model={p.name}"
+        M.oof_predictions(data, p, budget=budget, store_path=parts).write.mode("overwrite").parquet(path)
 
     # Models are independent: a few are fitted side by side.
     with ThreadPoolExecutor(max_workers=parallel_models) as pool:

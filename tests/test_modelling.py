@@ -88,3 +88,25 @@ def test_trials_in_range():
 def test_ridge_oof_matches_sql(spark, odd_dir):
     got = PM.ridge_oof_predictions(spark, odd_dir)
     assert_same_rows(got, duck_frame(odd_dir, PM.RIDGE_OOF_PREDICTIONS_SQL), ["row_id"], rel=1e-7, abs_=1e-7)
+
+
+def test_sweep_resumes_without_refitting(spark, small_dir, monkeypatch):
+    from shelfcast.session import run_dir
+
+    data = PM.model_table(spark, small_dir)
+    try:
+        root = run_dir(spark, "sweep-resume")
+        presets = [M.preset("Ridge_a5")]
+        first = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        calls = []
+        monkeypatch.setattr(M, "fit_one", lambda *a, **k: calls.append(1))
+        again = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        assert not calls and len(again) == len(first)
+        # A lost model output with its fold outputs intact is rebuilt without fitting.
+        import shutil
+
+        shutil.rmtree(f"{root}/model=Ridge_a5".replace("file:", ""))
+        rebuilt = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        assert not calls and len(rebuilt) == len(first)
+    finally:
+        data.unpersist()
