@@ -408,3 +408,38 @@ UNION ALL
 SELECT 'test_rows', (SELECT count(*) FROM test_rows), (SELECT count(*) FROM d2), (SELECT count(*) FROM l2),
   (SELECT count(*) FROM l2 WHERE v > 1),
   (SELECT count(*) FROM d2 JOIN l2 USING (row_id) WHERE d2.received_at < l2.m)"""
+
+
+def blend_with_stack(spark: SparkSession, data_dir: str, models: Sequence[str] = tuple(spec.STORED_MODELS),
+                     out_path: str | None = None) -> DataFrame:
+    """Simplex blend weights over the stored models and the stacked model together, as the run fits them.
+
+    Same rules as ``fit_blend_weights``, with 'Stack_Ridge' (out of fold on the
+    store's folds) as one more column. The table is written.
+    """
+    stack = stack_ridge(spark, data_dir, models).where(F.col("source") == "train").select(
+        "row_id", F.col("prediction").alias("Stack_Ridge"))
+    rows = _blend_rows(spark, data_dir, models).join(stack, "row_id").cache()
+    names = list(models) + ["Stack_Ridge"]
+    try:
+        w, mae = ensemble.fit_blend(rows, names)
+    finally:
+        rows.unpersist()
+    table = spark.createDataFrame(
+        [(m, float(x), bool(x > 0.01), float(mae)) for m, x in zip(names, w)],
+        "model string, weight double, shown boolean, blend_mae double",
+    )
+    path = out_path or run_dir(spark, "blend_weights_with_stack")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def top_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend weights worth reporting: above one percent, largest first, with their rank."""
+    weights = fit_blend_weights(spark, data_dir)
+    top = ensemble.top_weights(weights.select("model", "weight"))
+    from pyspark.sql import Window
+
+    # At most one row per model: the ordered window runs over the small weight table.
+    rank = F.row_number().over(Window.orderBy(F.col("weight").desc(), F.col("model"))).cast("int")
+    return top.select(rank.alias("rank"), "model", "weight").orderBy("rank")

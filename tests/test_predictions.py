@@ -142,3 +142,17 @@ def test_write_submission_refuses_missing(spark, small_dir):
     first = preds.agg(F.min("row_id")).first()[0]
     with pytest.raises(ValueError):
         P.write_submission(spark, small_dir, predictions=preds.where(F.col("row_id") != first))
+
+
+def test_blend_with_stack_on_simplex(spark, small_dir):
+    w = P.blend_with_stack(spark, small_dir).toPandas()
+    assert abs(w.weight.sum() - 1) < 1e-9 and (w.weight >= 0).all() and w.blend_mae.nunique() == 1
+    assert set(w.model) == set(P.spec.STORED_MODELS) | {"Stack_Ridge"}
+    board = P.leaderboard(spark, small_dir).toPandas()
+    assert w.blend_mae.iloc[0] <= board.mae.min() * 1.001
+
+
+def test_top_blend_weights_sorted(spark, small_dir):
+    top = P.top_blend_weights(spark, small_dir).toPandas()
+    assert (top.weight > 0.01).all() and list(top.weight) == sorted(top.weight, reverse=True)
+    assert list(top["rank"]) == list(range(1, len(top) + 1))
