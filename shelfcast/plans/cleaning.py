@@ -82,7 +82,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_rows(spark, data_dir)
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------- the same results in DuckDB SQL, for tests
 
 CURRENT_CTES_SQL = """
 tr AS (

@@ -268,7 +268,7 @@ def split_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------- the same results in DuckDB SQL, for tests
 
 _CODES_SQL = """
 coded AS (

@@ -81,7 +81,7 @@ def upsert_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_batches(spark, raw.read_train(spark, data_dir), labelled=True).table()
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------- the same results in DuckDB SQL, for tests
 
 _RULES_TRAIN = """
   list_filter([

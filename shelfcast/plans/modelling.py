@@ -344,7 +344,7 @@ def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, nam
         data.unpersist()
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------- the same results in DuckDB SQL, for tests
 
 # The three-feature ridge in closed form: centred normal equations per left-out
 # fold, solved by Cramer's rule; rows without a fold use the mean of the ten models.

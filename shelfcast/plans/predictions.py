@@ -297,7 +297,7 @@ def input_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# ---------------------------------------------------------------- SQL oracles
+# ------------------------------------------- the same results in DuckDB SQL, for tests
 
 _STORE_SQL = f"""{CURRENT_CTES_SQL},
 lab AS (SELECT row_id, Y AS label FROM tr WHERE Y IS NOT NULL),

@@ -13,6 +13,7 @@ from shelfcast.sources import raw
 def test_csv_with_missing_label_column(spark):
     folder = tempfile.mkdtemp(prefix="shelfcast-csv-")
     path = os.path.join(folder, "test.csv")
+    # A made-up landing row for the test: no label column, a NaN weight, an empty size.
     with open(path, "w") as f:
         f.write("row_id,X1,X2,X3,X4,X5,X6,X7,X8,X9,X10,X11,received_at\n")
         f.write("7,AB01,NaN,LF,0.0,Snacks,12.5,OUT1,1999,,Tier 1,Grocery Store,2026-01-02 03:04:05\n")
