@@ -137,7 +137,8 @@ def _simplex_qp(a: np.ndarray, b: np.ndarray, w0: np.ndarray, iters: int = 5000)
     return w
 
 
-def _weighted_gram(rows: DataFrame, models: Sequence[str], w: np.ndarray, label: str, eps: float):
+def _weighted_gram(rows: DataFrame, models: Sequence[str], w: np.ndarray, label: str, eps: float,
+                   weighted: bool = True):
     """One pass: MAE of blend w, and the Gram matrices weighted by 1 / max(|residual|, eps).
 
     The residual and the row weight are computed once per row, before the
@@ -150,7 +151,7 @@ def _weighted_gram(rows: DataFrame, models: Sequence[str], w: np.ndarray, label:
     r = F.col(label) - blend
     prepared = rows.select(
         *[F.col(c) for c in models], F.col(label), F.abs(r).alias("_ar"),
-        (F.lit(1.0) / F.greatest(F.abs(r), F.lit(eps))).alias("_wt"),
+        ((F.lit(1.0) / F.greatest(F.abs(r), F.lit(eps))) if weighted else F.lit(1.0)).alias("_wt"),
     )
     wt = F.col("_wt")
     aggs = [F.avg("_ar").alias("mae")]
@@ -186,8 +187,8 @@ def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", star
     """Non-negative weights summing to one that minimise the mean absolute error.
 
     Starts: uniform weights, each single model and ``starts`` Dirichlet draws,
-    all scored in one aggregate. The best start is refined by iteratively
-    reweighted least squares on the simplex: each step is one aggregate that
+    all scored in one aggregate, and the least-squares blend. From there,
+    iteratively reweighted least squares on the simplex: each step is one aggregate that
     returns the current MAE and a models-by-models weighted Gram matrix, and
     the small constrained system is solved on the driver. The best weights
     seen are kept, so the result is never worse than any start.
@@ -199,7 +200,10 @@ def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", star
     scores = blend_maes(rows, models, cands, label)
     best = int(np.argmin(scores))
     w_best, best_mae = cands[best].copy(), float(scores[best])
-    w = w_best.copy()
+    # The least-squares blend on the simplex (one unweighted pass) is usually close
+    # to the least-absolute one, so the reweighting starts there.
+    _, a0, b0 = _weighted_gram(rows, models, w_best, label, eps, weighted=False)
+    w = _simplex_qp(a0, b0, w_best)
     stalls = 0
     for _ in range(max_iter):
         mae, a, bv = _weighted_gram(rows, models, w, label, eps)
