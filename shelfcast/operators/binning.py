@@ -1,7 +1,7 @@
 """Quantile bins and equal-width bins.
 
 Bin edges are computed by one global aggregate (a single row, a few doubles)
-used as a scalar subquery, so the row-level data is never shuffled or joined
+and applied as constants, so the row-level data is never shuffled or joined
 for binning.
 """
 
@@ -25,19 +25,18 @@ def quantile_edges(df: DataFrame, col: str, q: int = 10, exact: bool = True, acc
     return df.agg(F.array_distinct(F.array_sort(agg)).alias("edges"))
 
 
-def bin_by_edges(value: Column, edges: Column, q: int) -> Column:
+def bin_by_edges(value: Column, edges: list[float] | None) -> Column:
     """Right-closed bin from 0: the number of interior edges strictly below the value.
 
-    ``edges`` holds at most q + 1 distinct ascending values; the interior ones
-    are the 2nd to the second-to-last. NULL value, or a single distinct edge,
-    gives NULL.
+    ``edges`` are the distinct ascending edges; the interior ones are all but
+    the first and the last. NULL value, or fewer than two edges, gives NULL.
     """
-    n = F.size(edges)
+    if not edges or len(edges) < 2:
+        return F.lit(None).cast("int")
     below = F.lit(0)
-    for j in range(2, q + 1):
-        inside = (F.lit(j) <= n - F.lit(1)) & (F.try_element_at(edges, F.lit(j)) < value)
-        below = below + F.when(inside, F.lit(1)).otherwise(F.lit(0))
-    return F.when(value.isNotNull() & (n > 1), below).cast("int")
+    for e in edges[1:-1]:
+        below = below + F.when(F.lit(float(e)) < value, F.lit(1)).otherwise(F.lit(0))
+    return F.when(value.isNotNull(), below).cast("int")
 
 
 def quantile_bin(
@@ -45,10 +44,12 @@ def quantile_bin(
 ) -> DataFrame:
     """Equal-frequency bins of ``col`` with merged duplicate edges (see ``bin_by_edges``).
 
-    The edges are one scalar subquery (q + 1 doubles) evaluated once.
+    Like fitting a discretizer: one aggregate computes the q + 1 edges, which
+    reach the driver as a single row and enter the row expression as
+    constants, so the rows are neither shuffled nor joined.
     """
-    edges = quantile_edges(df, col, q, exact, accuracy).scalar()
-    return df.withColumn(out_col, bin_by_edges(F.col(col), edges, q))
+    edges = quantile_edges(df, col, q, exact, accuracy).first()["edges"]
+    return df.withColumn(out_col, bin_by_edges(F.col(col), list(edges) if edges is not None else None))
 
 
 def axis_range(df: DataFrame, col: str, prefix: str) -> list[Column]:

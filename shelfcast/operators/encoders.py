@@ -49,7 +49,7 @@ def target_encoding_table(
 
     enc = (n * y_mean + m * mu) / (n + m) with mu the mean over all labelled rows.
     """
-    mu = labelled.agg(F.avg(target)).scalar()
+    mu = F.lit(labelled.agg(F.avg(target)).first()[0]).cast("double")
     vals = long_values(labelled, cols, keep=[target]).where(F.col("value").isNotNull())
     stats = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("y_mean"))
     enc = (F.col("n") * F.col("y_mean") + F.lit(float(m)) * mu) / (F.col("n") + F.lit(float(m)))
@@ -63,7 +63,7 @@ def oof_encoding_lookup(
     target: str = spec.LABEL,
     m: float = spec.SMOOTHING,
 ) -> tuple[DataFrame, DataFrame]:
-    """(column, value, _fk, _enc) and the prior mu as a scalar-subquery column.
+    """(column, value, _fk, _enc) and the prior mu as a constant column.
 
     ``_fk`` is the fold whose labels are left out, or -1 for the full-data
     encoding: enc = (S - s + m * mu) / (N - n + m), with value totals S, N and
@@ -72,7 +72,8 @@ def oof_encoding_lookup(
     cardinality, not the row count.
     """
     labelled = rows.where(F.col(fold_col).isNotNull() & F.col(target).isNotNull())
-    mu = labelled.agg(F.avg(target)).scalar()
+    # The prior is one number, used in every encoded column: computed once, applied as a constant.
+    mu = F.lit(labelled.agg(F.avg(target)).first()[0]).cast("double")
     lab_vals = long_values(labelled, cols, keep=[target, fold_col]).where(F.col("value").isNotNull())
     per_fold = lab_vals.groupBy("column", "value", fold_col).agg(
         F.sum(target).alias("_own_s"), F.count(F.lit(1)).alias("_own_n")
@@ -151,7 +152,7 @@ def attach_oof_encodings(
 
 def encode_with_table(rows: DataFrame, table: DataFrame, cols: Sequence[str], prefix: str = "enc_") -> DataFrame:
     """Adds ``<prefix><col>`` from a target-encoding table; unseen or NULL values get the prior."""
-    prior = table.agg(F.first("prior")).scalar()
+    prior = F.lit(table.agg(F.first("prior")).first()[0]).cast("double")
     out = rows
     for c in cols:
         lk = table.where(F.col("column") == F.lit(c)).select(

@@ -268,33 +268,33 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact repeats, multi-version row ids and superseded rows of each raw input."""
-    parts = []
+    """Exact repeats, multi-version row ids and superseded rows of each raw input.
+
+    Per table three aggregates (rows; distinct rows against their row id's
+    latest arrival; row ids) each return one row of counts; the two-row
+    report is assembled from those counts.
+    """
+    out = []
     for name in ["train_rows", "test_rows"]:
         raw_df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
         distinct_rows = raw_df.distinct()  # NULL equals NULL and NaN equals NaN in Spark grouping
         latest = distinct_rows.groupBy("row_id").agg(
             F.max("received_at").alias("_latest"), F.count_distinct("received_at").alias("_versions")
         )
-        per_id = distinct_rows.join(latest, "row_id")
-        counts = per_id.agg(
+        counts = distinct_rows.join(latest, "row_id").agg(
             F.count(F.lit(1)).alias("distinct_rows"),
             F.count_if(F.col("received_at") < F.col("_latest")).alias("superseded_rows"),
-        )
+        ).first()
         ids = latest.agg(
             F.count(F.lit(1)).alias("row_ids"), F.count_if(F.col("_versions") > 1).alias("multi_version_row_ids")
-        )
-        total = raw_df.agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            total.select(
-                F.lit(name).alias("table_name"), "rows",
-                counts.select("distinct_rows").scalar().alias("distinct_rows"),
-                ids.select("row_ids").scalar().alias("row_ids"),
-                ids.select("multi_version_row_ids").scalar().alias("multi_version_row_ids"),
-                counts.select("superseded_rows").scalar().alias("superseded_rows"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+        ).first()
+        out.append((name, raw_df.count(), counts.distinct_rows, ids.row_ids, ids.multi_version_row_ids,
+                    counts.superseded_rows))
+    return spark.createDataFrame(
+        out,
+        "table_name string, rows bigint, distinct_rows bigint, row_ids bigint, multi_version_row_ids bigint, "
+        "superseded_rows bigint",
+    )
 
 
 # ------------------------------------------- the same results in DuckDB SQL, for tests
