@@ -224,8 +224,7 @@ def write_submission(spark: SparkSession, data_dir: str, predictions: DataFrame
         predictions = ensemble.average_blend(store(spark, data_dir)).where(F.col("source") == "test")
     preds = predictions.select("row_id", F.col("prediction").alias("_p")).where(F.col("_p").isNotNull())
     filled = template.join(preds, "row_id", "left").select("row_id", F.col("_p").alias("Y"))
-    missing = filled.where(F.col("Y").isNull()).limit(1).count()
-    if missing:
+    if not filled.where(F.col("Y").isNull()).isEmpty():
         raise ValueError("a template row has no prediction; nothing was written")
     path = os.path.join(out_path or run_dir(spark, "submissions"), name)
     filled.orderBy("row_id").write.mode("overwrite").option("header", True).csv(path)
