@@ -30,8 +30,13 @@ def dedupe_predictions(preds: DataFrame) -> DataFrame:
 
 
 def row_attributes():
-    """Per-row aggregates: the row's source and fold as stored."""
-    return [F.first("source", ignorenulls=True).alias("source"), F.max("fold").alias("fold")]
+    """Per-row aggregates: the row's source ('train' or 'test') and fold as stored.
+
+    Both are fixed-width aggregates (a boolean and an int), so grouping by row
+    id stays a hash aggregate combined map-side rather than a sort.
+    """
+    is_train = F.max(F.col("source") == F.lit("train"))
+    return [F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("source"), F.max("fold").alias("fold")]
 
 
 def prediction_matrix(preds: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -99,6 +99,12 @@ def current_versions(df: DataFrame, key: str = spec.ID, order: str = spec.RECEIV
     ``order`` value, and equal ones are exact copies, so the pick is unique.
     """
     cols = [c for c in df.columns if c != key]
+    fixed = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
+    if all(isinstance(df.schema[c].dataType, fixed) for c in cols):
+        # Fixed-width values only (labels, timestamps): one max_by per column keeps a hash aggregate.
+        picked = df.groupBy(key).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in cols if c != order],
+                                     F.max(order).alias(order))
+        return picked.select(key, *cols)
     picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
