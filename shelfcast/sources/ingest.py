@@ -13,8 +13,6 @@ not, so a late older version can never win over a newer invalid one.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +177,3 @@ class CuratedStore:
         if st is None:
             raise ValueError("the store has no snapshot yet")
         return quarantined(st, source)
-
-
-def new_store_root(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
