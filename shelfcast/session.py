@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    if _LOCAL_WORK_ROOT is not None:
+        return _LOCAL_WORK_ROOT
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
@@ -47,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if _LOCAL_WORK_ROOT is None:
         _LOCAL_WORK_ROOT = tempfile.mkdtemp(prefix="shelfcast-")
-    spark.conf.set("spark.checkpoint.dir", _LOCAL_WORK_ROOT)
+    # The setting itself is fixed once the session runs; the context's checkpoint folder is not.
     spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_WORK_ROOT, "rdd"))
     return _LOCAL_WORK_ROOT
 
