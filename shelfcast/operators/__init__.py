@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, features, encoders, metrics, models, ensembling."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: restartable ingest, encodings, label statistics and running metrics."""
