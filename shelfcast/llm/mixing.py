@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: numpy draws a hypergeometric count from fewer slots than this. Above it a
 #: shard's random deviation is below 0.01 % and halves are split in proportion.
@@ -160,7 +161,7 @@ def mix(
     return spans, rows.select("row", "id", F.col("source_name").alias("source"), "size", "source_size", "target")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def words_at(texts: pd.Series, sizes: pd.Series, spans: pd.Series) -> pd.Series:
     """The parts of each text that its spans (skip, take) of words cover, in order; the whole text if they cover it."""
 
