@@ -33,8 +33,8 @@ class Threshold:
     low: float | None = None
     high: float | None = None
 
-    def failed(self) -> Column:
-        value, out = F.col(self.measure), F.lit(False)
+    def failed(self, measures: Column) -> Column:
+        value, out = measures[self.measure], F.lit(False)
         if self.low is not None:
             out = out | (value < self.low)
         if self.high is not None:
@@ -100,6 +100,28 @@ def _counts(text: Column) -> Column:
     return once(spaced_words(text), of)
 
 
+def _measures(c: Column) -> Column:
+    """The counts with the ratios that rules are about; a ratio without words or lines is null."""
+    words = F.nullif(c["n_words"], F.lit(0))
+    return F.struct(
+        *(c[x].alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_repeat_words")),
+        c["lines"]["dup"].cast("long").alias("n_dup_lines"),
+        (100 * c["n_repeat_words"] / words).alias("repeat_percent"),
+        (c["word_chars"] / words).alias("mean_word_chars"),
+        (c["n_symbols"] / words).alias("symbols_per_word"),
+        (c["n_stop_words"] / words).alias("stop_word_share"),
+        (c["n_shouted"] / words).alias("shouted_share"),
+        (c["lines"]["dup"] / F.nullif(c["lines"]["all"], F.lit(0))).alias("dup_line_share"),
+    )
+
+
+def verdict(text: Column, rules: tuple[Threshold, ...] = STYLE_RULES) -> Column:
+    """A struct of the text's measures and the names of those outside their range."""
+    failed = lambda m: F.array_compact(F.array(*(F.when(r.failed(m), F.lit(r.measure)) for r in (*BASE_RULES, *rules))))
+    judge = lambda m: F.struct(m.alias("measures"), failed(m).alias("failed"))
+    return once(once(_counts(F.coalesce(text, F.lit(""))), _measures), judge)
+
+
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Threshold, ...] = STYLE_RULES) -> DataFrame:
     """One row per input row with its counts, ratios and verdicts.
 
@@ -109,27 +131,11 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     their own row; columns other than the id and the text are ignored. Equal
     windows are found by their 64-bit hashes.
     """
-    counts = docs.select(F.col(id_col), _counts(F.coalesce(F.col(text_col), F.lit(""))).alias("_c"))
-    words = F.nullif(F.col("_c.n_words"), F.lit(0))
-    measured = counts.select(
-        id_col,
-        *(F.col(f"_c.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")),
-        F.col("_c.lines.dup").cast("long").alias("n_dup_lines"),
-        (100 * F.col("_c.n_repeat_words") / words).alias("repeat_percent"),
-        (F.col("_c.word_chars") / words).alias("mean_word_chars"),
-        (F.col("_c.n_symbols") / words).alias("symbols_per_word"),
-        (F.col("_c.n_stop_words") / words).alias("stop_word_share"),
-        (F.col("_c.n_shouted") / words).alias("shouted_share"),
-        (F.col("_c.lines.dup") / F.nullif(F.col("_c.lines.all"), F.lit(0))).alias("dup_line_share"),
-    )
-    base = F.lit(False)
-    for rule in BASE_RULES:
-        base = base | rule.failed()
-    names = F.array_compact(F.array(*(F.when(r.failed(), F.lit(r.measure)) for r in (*BASE_RULES, *rules))))
-    return measured.withColumns({"base_failed": base, "failed_rules": names}).withColumn("kept", F.size("failed_rules") == 0)
+    judged = docs.select(F.col(id_col), verdict(F.col(text_col), rules).alias("_v"))
+    base = F.arrays_overlap("_v.failed", F.array(*(F.lit(r.measure) for r in BASE_RULES)))
+    return judged.select(id_col, "_v.measures.*", base.alias("base_failed"), F.col("_v.failed").alias("failed_rules"), (F.size("_v.failed") == 0).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows whose text passes all rules, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return quality_report(whole, id_col="row", text_col="text").where("kept").select("row.*")
+    return docs.where(F.size(verdict(F.col(text_col))["failed"]) == 0)
