@@ -2,9 +2,9 @@
 
 Features come from :func:`shelfcast.plans.features.write_feature_table`;
 the model input (sparse one-hot plus numeric vector) is written once per job
-and every fit reads it. Presets and the compute budget are in
-:mod:`shelfcast.operators.models`; the registered jobs use the capped
-``QUICK`` budget, and ``budget=FULL`` runs the presets as declared.
+and every fit reads it. It holds no feature that labels go into, so a held-out
+fold's labels cannot reach the model that predicts it. Presets are in
+:mod:`shelfcast.operators.models` and run as they are declared.
 """
 
 from __future__ import annotations
@@ -21,15 +21,13 @@ from shelfcast import spec
 from shelfcast.functions.columns import flag
 from shelfcast.operators import ensemble, metrics, ridge
 from shelfcast.operators import models as M
+from shelfcast.plans import diagnostics as PD
 from shelfcast.plans import predictions as PP
 from shelfcast.functions.folds import fold_sql
 from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, write_clean_rows
 from shelfcast.plans.features import with_folds, write_feature_table
 from shelfcast.session import run_dir
 
-# One preset per boosting family, the default of boosted_oof_predictions.
-FAMILY_REPRESENTATIVES = ["HistGBM", "XGB_s42", "LGB_s42_l63", "CB_d5_s123"]
-
 
 def model_table(spark: SparkSession, data_dir: str, fold_col: str = "fold_10") -> DataFrame:
     """Feature table -> model input, written once and read back (persisted)."""
@@ -76,37 +74,27 @@ def ridge_oof_predictions(spark: SparkSession, data_dir: str, alpha: float = 5.0
 
 # ------------------------------------------------------------ tree models
 
-def forest_oof_predictions(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK) -> DataFrame:
-    """Averaged randomised trees ('ExtraTrees'), out of fold; other rows get the fold-model mean."""
+def _oof_job(spark: SparkSession, data_dir: str, p: M.ModelPreset) -> DataFrame:
     data = model_table(spark, data_dir)
     try:
-        return _written(spark, M.oof_predictions(data, M.preset("ExtraTrees"), budget=budget), "forest_oof")
+        return _written(spark, M.oof_predictions(data, p), p.name.lower())
     finally:
         data.unpersist()
 
 
-def boosted_oof_predictions(spark: SparkSession, data_dir: str, names=tuple(FAMILY_REPRESENTATIVES),
-                            budget: M.Budget = M.QUICK) -> DataFrame:
-    """Absolute-error boosting presets, out of fold; one row per row id and model."""
-    data = model_table(spark, data_dir)
-    try:
-        parts = [M.oof_predictions(data, replace(M.preset(n), patience=None), budget=budget) for n in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return _written(spark, out, "boosted_oof")
-    finally:
-        data.unpersist()
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averaged randomised trees, out of fold; other rows get the fold models' mean."""
+    return _oof_job(spark, data_dir, M.FOREST)
 
 
-def early_stopped_boosting(spark: SparkSession, data_dir: str, name: str = "XGB_s42",
-                           budget: M.Budget = M.QUICK) -> DataFrame:
-    """Boosting that keeps the rounds up to the best held-out error, stopping after ``patience`` idle rounds."""
-    data = model_table(spark, data_dir)
-    try:
-        return _written(spark, M.oof_predictions(data, M.preset(name), budget=budget), "early_stopped_oof")
-    finally:
-        data.unpersist()
+def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute-error boosting, out of fold; other rows get the fold models' mean."""
+    return _oof_job(spark, data_dir, M.BOOSTED)
+
+
+def stopped_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosting that ends once a fold kept for validation gains less than a hundredth by further rounds."""
+    return _oof_job(spark, data_dir, M.BOOSTED_STOPPED)
 
 
 # ------------------------------------------------------------------ sweep
@@ -115,7 +103,7 @@ def _fold_store_path(root: str, model: str) -> str:
     return f"{root}/model={model}"
 
 
-def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget: M.Budget = M.QUICK,
+def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str,
           parallel_models: int = 3) -> DataFrame:
     """Runs each preset out of fold and writes its predictions under ``store_root``.
 
@@ -132,7 +120,7 @@ def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str, budget
         if jp.getFileSystem(conf).exists(jp):
             return
         parts = f"{store_root}_folds/model={p.name}"
-        M.oof_predictions(data, p, budget=budget, store_path=parts).write.mode("overwrite").parquet(path)
+        M.oof_predictions(data, p, store_path=parts).write.mode("overwrite").parquet(path)
 
     # Models are independent: a few are fitted side by side.
     with ThreadPoolExecutor(max_workers=parallel_models) as pool:
@@ -149,14 +137,14 @@ def sweep_metrics(preds: DataFrame, data: DataFrame) -> DataFrame:
     return metrics.regression_metrics(scored, ["model"])
 
 
-def model_sweep(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, names=None,
-                store_root: str | None = None) -> DataFrame:
+def sweep_models(spark: SparkSession, data_dir: str, names=None,
+                 store_root: str | None = None) -> DataFrame:
     """The whole zoo out of fold on shared folds, written to a prediction store with per-model metrics."""
     presets = [p for p in M.zoo() if names is None or p.name in names]
     data = model_table(spark, data_dir)
     root = store_root or run_dir(spark, "prediction_store")
     try:
-        preds = sweep(spark, data, presets, root, budget)
+        preds = sweep(spark, data, presets, root)
         sweep_metrics(preds, data).write.mode("overwrite").parquet(root + "_metrics")
         return preds
     finally:
@@ -165,68 +153,46 @@ def model_sweep(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK,
 
 # ------------------------------------------------------------------- tuning
 
+# Every name is a field of the preset, and every draw reaches the estimator.
 TUNING_SPACE = {
-    "step_size": (0.005, 0.05, "log"),
-    "leaves": (31, 255, "int"),
-    "depth": (4, 9, "int"),
-    "min_rows_per_leaf": (10, 50, "int"),
+    "step": (0.1, 0.5, "log"),
+    "depth": (3, 6, "int"),
+    "min_rows_per_leaf": (1, 50, "int"),
     "row_fraction": (0.6, 1.0, "uniform"),
     "feature_fraction": (0.4, 0.8, "uniform"),
-    "l1": (0.01, 1.0, "log"),
-    "l2": (0.01, 5.0, "log"),
 }
 
 
-def draw_trials(n: int = 40, seed: int = spec.SEED) -> list[dict]:
+def draw_trials(n: int, seed: int = spec.SEED) -> list[dict]:
     """Seeded random parameter draws from the tuning space."""
     rng = np.random.RandomState(seed)
-    trials = []
-    for t in range(n):
-        row = {"trial": t}
-        for name, (lo, hi, kind) in TUNING_SPACE.items():
-            if kind == "log":
-                row[name] = float(math.exp(rng.uniform(math.log(lo), math.log(hi))))
-            elif kind == "int":
-                row[name] = int(rng.randint(lo, hi + 1))
-            else:
-                row[name] = float(rng.uniform(lo, hi))
-        trials.append(row)
-    return trials
-
-
-def trial_preset(t: dict) -> M.ModelPreset:
-    # Leaf-wise growth has no MLlib counterpart: depth is capped by the leaf count.
-    depth = min(t["depth"], max(1, int(math.floor(math.log2(t["leaves"])))))
-    return M.ModelPreset("LGB_tuned", "boosting", rounds=3000, depth=depth, step=t["step_size"],
-                         min_rows_per_leaf=t["min_rows_per_leaf"], row_fraction=t["row_fraction"],
-                         feature_fraction=t["feature_fraction"], seed=spec.SEED)
-
-
-def tune_boosting(spark: SparkSession, data_dir: str, trials: int = 40, budget: M.Budget = M.QUICK,
-                  out_path: str | None = None, parallel_trials: int = 4) -> DataFrame:
-    """Forty seeded trials of the leaf-wise boosting preset scored by 5-fold mean MAE; the table is written."""
+    draw = {
+        "log": lambda lo, hi: float(math.exp(rng.uniform(math.log(lo), math.log(hi)))),
+        "int": lambda lo, hi: int(rng.randint(lo, hi + 1)),
+        "uniform": lambda lo, hi: float(rng.uniform(lo, hi)),
+    }
+    return [{name: draw[kind](lo, hi) for name, (lo, hi, kind) in TUNING_SPACE.items()} for _ in range(n)]
+
+
+def tuned_preset(trial: dict) -> M.ModelPreset:
+    return replace(M.BOOSTED, name="Boosted_tuned", **{name: trial[name] for name in TUNING_SPACE})
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 6, out_path: str | None = None) -> DataFrame:
+    """Seeded trials of the boosting preset scored by five-fold mean absolute error; the table is written."""
     data = model_table(spark, data_dir, fold_col="fold_5")
     try:
         labelled = data.where(F.col("fold").isNotNull() & F.col("label").isNotNull())
-
-        def score(t: dict) -> tuple:
-            preds = M.oof_predictions(labelled, trial_preset(t), k=spec.ENCODING_FOLDS, budget=budget)
+        rows = []
+        for number, trial in enumerate(draw_trials(trials)):
+            preds = M.oof_predictions(labelled, tuned_preset(trial), k=spec.ENCODING_FOLDS)
             scored = preds.join(labelled.select(spec.ID, "label"), spec.ID)
-            cv = metrics.cv_score(scored, ["model"], "fold").first()
-            return (t["trial"], t["step_size"], t["leaves"], t["depth"], t["min_rows_per_leaf"],
-                    t["row_fraction"], t["feature_fraction"], t["l1"], t["l2"], float(cv.cv_mae))
-
-        # Trials are independent: a few run side by side, each fitting its folds concurrently.
-        with ThreadPoolExecutor(max_workers=parallel_trials) as pool:
-            rows = list(pool.map(score, draw_trials(trials)))
+            rows.append((number, *trial.values(), float(metrics.cv_score(scored, ["model"], "fold").first().cv_mae)))
     finally:
         data.unpersist()
-    best = min(range(len(rows)), key=lambda i: (rows[i][-1], rows[i][0]))
-    table = spark.createDataFrame(
-        [r + (i == best,) for i, r in enumerate(rows)],
-        "trial int, step_size double, leaves int, depth int, min_rows_per_leaf int, row_fraction double, "
-        "feature_fraction double, l1 double, l2 double, cv_mae double, best boolean",
-    )
+    best = min(rows, key=lambda r: (r[-1], r[0]))
+    types = ", ".join(f"{name} {'int' if kind == 'int' else 'double'}" for name, (_, _, kind) in TUNING_SPACE.items())
+    table = spark.createDataFrame([(*r, r is best) for r in rows], f"trial int, {types}, cv_mae double, best boolean")
     path = out_path or run_dir(spark, "tuning_trials")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -234,16 +200,13 @@ def tune_boosting(spark: SparkSession, data_dir: str, trials: int = 40, budget:
 
 # ------------------------------------------------------------ pseudo-labels
 
-PSEUDO_LEARNER = M.ModelPreset("CB_pseudo", "boosting", rounds=3000, depth=5, step=0.015, row_fraction=0.8)
-
-
 def pseudo_label(data: DataFrame, base: DataFrame, seed: int, weight: float = 0.1,
-                 learner: M.ModelPreset = PSEUDO_LEARNER, budget: M.Budget = M.QUICK) -> DataFrame:
+                 learner: M.ModelPreset = M.BOOSTED) -> DataFrame:
     """One round: fit on labelled rows plus test rows labelled with ``base``; mix ``weight`` of the new prediction.
 
     ``base`` is (row_id, base). Returns (row_id, base, prediction).
     """
-    p = budget.apply(replace(learner, seed=seed, patience=None))
+    p = replace(learner, seed=seed)
     labelled = data.where(F.col("fold").isNotNull() & F.col("label").isNotNull()).select("features", "label")
     test = data.where(F.col("source") == "test").join(base, spec.ID)
     pseudo = test.select("features", F.col("base").alias("label"))
@@ -253,7 +216,7 @@ def pseudo_label(data: DataFrame, base: DataFrame, seed: int, weight: float = 0.
         "prediction"))
 
 
-def pseudo_label_rounds(spark: SparkSession, data_dir: str, seeds=(42, 123), budget: M.Budget = M.QUICK) -> DataFrame:
+def refine_with_pseudo_labels(spark: SparkSession, data_dir: str, seeds=(42, 123)) -> DataFrame:
     """Two pseudo-label rounds starting from the plain average of the stored predictions.
 
     Each round's test predictions are written as a submission file.
@@ -264,7 +227,7 @@ def pseudo_label_rounds(spark: SparkSession, data_dir: str, seeds=(42, 123), bud
             spec.ID, F.col("prediction").alias("base"))
         outs = []
         for r, seed in enumerate(seeds, start=1):
-            out = _written(spark, pseudo_label(data, base, seed, budget=budget), f"pseudo_round{r}")
+            out = _written(spark, pseudo_label(data, base, seed), f"pseudo_round{r}")
             PP.write_submission(spark, data_dir, predictions=out.select(spec.ID, "prediction"),
                                 name=f"submission_pseudo_r{r}")
             outs.append(out.select(spec.ID, F.lit(r).alias("round"), "base", "prediction"))
@@ -276,8 +239,7 @@ def pseudo_label_rounds(spark: SparkSession, data_dir: str, seeds=(42, 123), bud
 
 # ------------------------------------------------------------------ full run
 
-def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, names=None, tune_trials: int = 8,
-             out_root: str | None = None) -> DataFrame:
+def run_models(spark: SparkSession, data_dir: str, tune_trials: int = 2, out_root: str | None = None) -> DataFrame:
     """Raw files to submissions: features, tuning, sweep, stack, blend, pseudo-labels, ranking, diagnostics.
 
     Returns the final ranking (model, rank, mae, rmse, r2, is_best) of the
@@ -286,15 +248,14 @@ def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, nam
     diagnostic tables under ``out_root``.
     """
     root = out_root or run_dir(spark, "full_run")
-    names = names or (["Ridge_a5", "ExtraTrees"] + FAMILY_REPRESENTATIVES)
     data = model_table(spark, data_dir)
     try:
-        presets = [M.preset(n) for n in names]
+        presets = M.zoo()
         if tune_trials:
-            trials = tune_boosting(spark, data_dir, trials=tune_trials, budget=budget, out_path=f"{root}/tuning")
+            trials = tune_boosted_trees(spark, data_dir, trials=tune_trials, out_path=f"{root}/tuning")
             best = trials.where("best").first().asDict()
-            presets.append(trial_preset(best))
-        store = sweep(spark, data, presets, f"{root}/predictions", budget)
+            presets.append(tuned_preset(best))
+        store = sweep(spark, data, presets, f"{root}/predictions")
         models = [p.name for p in presets]
         labels = data.where(F.col("label").isNotNull() & F.col("fold").isNotNull()).select(spec.ID, "label")
         wide = ensemble.complete_rows(store, models).join(labels, spec.ID, "left")
@@ -317,7 +278,7 @@ def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, nam
                             out_path=f"{root}/submissions", name="submission_stack")
         base = test_blend.select(spec.ID, F.col("prediction").alias("base"))
         for r, seed in enumerate((42, 123), start=1):
-            out = _written(spark, pseudo_label(data, base, seed, budget=budget), f"full_run_pseudo{r}")
+            out = _written(spark, pseudo_label(data, base, seed), f"full_run_pseudo{r}")
             PP.write_submission(spark, data_dir, predictions=out.select(spec.ID, "prediction"),
                                 out_path=f"{root}/submissions", name=f"submission_pseudo_r{r}")
             base = out.select(spec.ID, F.col("prediction").alias("base"))
@@ -339,6 +300,8 @@ def full_run(spark: SparkSession, data_dir: str, budget: M.Budget = M.QUICK, nam
         board = board.select("model", rank.alias("rank"), "mae", "rmse", "r2").withColumn(
             "is_best", F.col("rank") == 1)
         board.write.mode("overwrite").parquet(f"{root}/leaderboard")
+        for job in (PD.target_histogram, PD.target_box_stats, PD.feature_correlation_matrix, PD.price_target_density):
+            job(spark, data_dir).write.mode("overwrite").parquet(f"{root}/{job.__name__}")
         return spark.read.parquet(f"{root}/leaderboard")
     finally:
         data.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean as C
 from shelfcast.plans import cleaning as P
 
-from conftest import assert_same_rows, duck_frame
+from frame_checks import assert_same_rows, duck_frame
 
 CASES = [
     (P.union_tagged_rows, P.UNION_TAGGED_ROWS_SQL, ["row_id"]),

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.plans import cleaning, features
 
-from conftest import _norm
+from frame_checks import _norm
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

@@ -7,7 +7,7 @@ import pytest
 from shelfcast.operators import binning, encoders, grouped
 from shelfcast.plans import features as P
 
-from conftest import assert_same_rows, duck_frame
+from frame_checks import assert_same_rows, duck_frame
 
 CASES = [
     (P.category_codes, P.CATEGORY_CODES_SQL, ["row_id"]),

@@ -12,7 +12,7 @@ from shelfcast.session import run_dir
 from shelfcast.sources import raw
 from shelfcast.sources.ingest import CuratedStore
 
-from conftest import assert_same_rows, duck_frame
+from frame_checks import assert_same_rows, duck_frame
 
 CASES = [
     (P.ingest_train_rows, P.INGEST_TRAIN_ROWS_SQL, ["row_id"]),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from shelfcast.plans import modelling as PM
 from shelfcast.plans.cleaning import write_clean_rows
 from shelfcast.plans.features import with_folds
 
-from conftest import assert_same_rows, duck_frame
+from frame_checks import assert_same_rows, duck_frame
 
 
 def _ridge_inputs(spark, data_dir):
@@ -45,44 +47,43 @@ def test_ridge_oof_matches_numpy(spark, small_dir):
     assert got["fold"].loc[rest.row_id].isna().all()
 
 
-def test_best_round_patience():
-    errors = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 2.0]
-    assert M._best_round(errors, patience=3) == 3
-    assert M._best_round(errors, patience=10) == 8
+@pytest.fixture(scope="module")
+def shifted_dir(spark, small_dir, tmp_path_factory):
+    """The small tables with all labels of fold 3 raised by 100."""
+    root = tmp_path_factory.mktemp("shifted")
+    fold = with_folds(write_clean_rows(spark, small_dir)).where("fold_10 = 3").select("row_id").distinct()
+    rows = spark.read.parquet(f"{small_dir}/train_rows.parquet")
+    marked = rows.join(fold.withColumn("_moved", F.lit(100.0)), "row_id", "left")
+    marked.withColumn("Y", F.col("Y") + F.coalesce("_moved", F.lit(0.0))).select(rows.columns).write.parquet(f"{root}/train_rows.parquet")
+    spark.read.parquet(f"{small_dir}/test_rows.parquet").write.parquet(f"{root}/test_rows.parquet")
+    return str(root)
 
 
-def test_budget_keeps_rounds_times_step():
-    p = M.preset("CB_d5_s123")
-    q = M.Budget(max_rounds=300).apply(p)
-    assert q.rounds == 300 and q.step == pytest.approx(0.15) and q.patience == 15
-    assert M.Budget().apply(p) == p
+@pytest.mark.parametrize("preset", [
+    M.RIDGE, replace(M.FOREST, rounds=5, depth=6), replace(M.BOOSTED, rounds=5), replace(M.BOOSTED_STOPPED, rounds=8)
+], ids=lambda p: p.kind + str(p.rounds))
+def test_held_out_labels_reach_no_model_that_scores_them(spark, small_dir, shifted_dir, preset):
+    before, after = (M.oof_predictions(PM.model_table(spark, d), preset, k=10).toPandas().set_index("row_id").sort_index() for d in (small_dir, shifted_dir))
+    held = before.fold == 3
+    assert held.any() and np.allclose(before.prediction[held], after.prediction[held], atol=1e-6)
+    assert not np.allclose(before.prediction[~held], after.prediction[~held], atol=1e-6)
+    assert before.index.is_unique and before.prediction.notna().all()
 
 
-def test_oof_leakage_and_quality(spark, small_dir):
-    data = PM.model_table(spark, small_dir)
-    try:
-        p = M.preset("Ridge_a5")
-        base = M.oof_predictions(data, p, budget=M.QUICK).toPandas().set_index("row_id")
-        # Labels of fold 3 shifted: fold 3's out-of-fold predictions must not move.
-        shifted = data.withColumn("label", F.when(F.col("fold") == 3, F.col("label") + 100.0).otherwise(F.col("label")))
-        moved = M.oof_predictions(shifted, p, budget=M.QUICK).toPandas().set_index("row_id")
-        f3 = base[base.fold == 3].index
-        assert np.allclose(base.loc[f3, "prediction"], moved.loc[f3, "prediction"], atol=1e-9)
-        assert len(base) == data.count() and base.prediction.notna().all()
-        lab = data.where("label is not null and fold is not null").select("row_id", "label")
-        med = lab.agg(F.median("label")).first()[0]
-        base_mae = lab.agg(F.avg(F.abs(F.col("label") - F.lit(med)))).first()[0]
-        scored = spark.createDataFrame(base.reset_index()[["row_id", "prediction", "model", "source"]]).join(lab, "row_id")
-        assert metrics.regression_metrics(scored).first().mae < 0.5 * base_mae
-    finally:
-        data.unpersist()
+def test_boosting_beats_the_median(spark, small_dir):
+    got = PM.boosted_predictions(spark, small_dir).where("fold is not null").select("row_id", "prediction", "model")
+    labels = write_clean_rows(spark, small_dir).where("Y is not null").select("row_id", F.col("Y").alias("label"))
+    median = labels.agg(F.median("label")).first()[0]
+    spread = labels.agg(F.avg(F.abs(F.col("label") - median))).first()[0]
+    assert metrics.regression_metrics(got.join(labels, "row_id")).first().mae < 0.5 * spread
 
 
-def test_trials_in_range():
-    for t in PM.draw_trials(40):
-        for name, (lo, hi, _) in PM.TUNING_SPACE.items():
-            assert lo <= t[name] <= hi
-    assert PM.draw_trials(5) == PM.draw_trials(5)
+def test_tuned_parameters_reach_the_estimator():
+    first, second = (M.estimator(PM.tuned_preset(t)) for t in PM.draw_trials(2))
+    read = lambda e: (e.getStepSize(), e.getMaxDepth(), e.getMinInstancesPerNode(), e.getSubsamplingRate(), e.getFeatureSubsetStrategy())
+    *numbers, share = PM.draw_trials(1)[0].values()
+    assert read(first) == (*numbers, str(share))
+    assert read(first) != read(second)
 
 
 def test_ridge_oof_matches_sql(spark, odd_dir):
@@ -96,17 +97,17 @@ def test_sweep_resumes_without_refitting(spark, small_dir, monkeypatch):
     data = PM.model_table(spark, small_dir)
     try:
         root = run_dir(spark, "sweep-resume")
-        presets = [M.preset("Ridge_a5")]
-        first = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        presets = [M.RIDGE]
+        first = PM.sweep(spark, data, presets, root).toPandas()
         calls = []
         monkeypatch.setattr(M, "fit_one", lambda *a, **k: calls.append(1))
-        again = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        again = PM.sweep(spark, data, presets, root).toPandas()
         assert not calls and len(again) == len(first)
         # A lost model output with its fold outputs intact is rebuilt without fitting.
         import shutil
 
         shutil.rmtree(f"{root}/model=Ridge_a5".replace("file:", ""))
-        rebuilt = PM.sweep(spark, data, presets, root, budget=M.QUICK).toPandas()
+        rebuilt = PM.sweep(spark, data, presets, root).toPandas()
         assert not calls and len(rebuilt) == len(first)
     finally:
         data.unpersist()

@@ -11,7 +11,7 @@ from shelfcast.operators import ensemble, metrics, ridge
 from shelfcast.plans import diagnostics as PD
 from shelfcast.plans import predictions as P
 
-from conftest import assert_same_rows, duck_frame
+from frame_checks import assert_same_rows, duck_frame
 
 CASES = [
     (P.dedupe_fold_predictions, P.DEDUPE_FOLD_PREDICTIONS_SQL, ["row_id", "model"]),
