@@ -90,7 +90,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     return PageQuality(content, metadata, fit_logistic(np.clip(logits, -20, 20), labels[calibrate]))
 
 
-def page_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+def page_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
     """One row per input row: id, content_score, metadata_score and score, the probability of good quality.
 
     ``docs`` has the columns text, lang and source. The classifiers learn from
@@ -110,10 +110,12 @@ def page_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, id
     def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content, metadata = _views(batch)
-            yield pd.DataFrame({"id": batch["id"], "content": list(content), "metadata": list(metadata), "label": batch["label"].fillna(-1).astype(int)})
+            pack = lambda rows: [x.astype("float32").tobytes() for x in rows]
+            yield pd.DataFrame({"content": pack(content), "metadata": pack(metadata), "label": batch["label"].fillna(-1).astype(int)})
 
-    seen = drawn.mapInPandas(view, "id long, content array<float>, metadata array<float>, label int").toPandas().sort_values(["id", "label"])
-    column = lambda name, width: np.array(seen[name].tolist(), float).reshape(len(seen), width)
+    # In an order of its own, so that the calibration rows do not depend on how rows arrive.
+    seen = drawn.mapInPandas(view, "content binary, metadata binary, label int").toPandas().sort_values(["content", "metadata", "label"])
+    column = lambda name, width: np.frombuffer(b"".join(seen[name]), "float32").reshape(len(seen), width)
     model = co_train((column("content", CONTENT), column("metadata", 2 * NAMED + LAYOUT)), seen["label"].to_numpy())
 
     @F.pandas_udf("struct<content_score:double,metadata_score:double,score:double>")

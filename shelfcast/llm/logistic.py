@@ -16,7 +16,8 @@ class Logistic:
     weights: np.ndarray
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
+        """The log odds; a feature counts as no further than five deviations from its mean."""
+        return np.clip((x - self.mean) / self.scale, -5, 5) @ self.weights[:-1] + self.weights[-1]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logit(x), -35, 35)))
@@ -28,7 +29,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     One more row of either class at the features' mean keeps the intercept finite
     where a class is missing; without any rows every probability is one half.
     """
-    x = np.asarray(x, float).reshape(len(y), -1)
+    x = np.asarray(x, float)
     mean = x.mean(axis=0) if len(x) else np.zeros(x.shape[1])
     scale = x.std(axis=0) if len(x) else np.ones(x.shape[1])
     scale = np.where(scale > 1e-9, scale, 1.0)

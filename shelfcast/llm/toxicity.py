@@ -36,6 +36,8 @@ SPACED = re.compile(r"(?<!\w)[a-z0-9@$!*]([ .\-_])[a-z0-9@$!*](?:\1[a-z0-9@$!*])
 DISGUISE = re.compile(r"[0-9@$!|+(*]|([a-z])\1\1")
 MIXED = re.compile(r"[a-z0-9@$!|+(*]+")
 WORDS = re.compile(r"[^\W\d_]+")
+#: Likelihood ratio that a word needs; chance alone gives it to one in ten thousand.
+SURE = 15.0
 #: Runs without spaces that a task remembers the words of.
 KNOWN = 200_000
 DECORATION = "!*$|+("
@@ -122,7 +124,7 @@ class ToxicityModel:
     final: Logistic | None = None
 
     def evidence(self, texts: pd.Series) -> np.ndarray:
-        """Per text: its three strongest words, the sum over all, how many are strong, and its length."""
+        """Per text: its three strongest words, the sum of the ten strongest, how many of these are strong, and its length."""
         restorer, rows = Restorer(self.letters), []
         odds = lambda words: [(w, x) for w in words if (x := max(map(self.odds.get, evidence_keys(w), repeat(0.0)))) > 0]
         known: dict[str, list[tuple[str, float]]] = {}
@@ -137,7 +139,7 @@ class ToxicityModel:
             found = dict(x for chunk in chunks if known[chunk] for x in known[chunk])
             found.update(odds(restorer.spaced(text)))
             values = sorted(found.values(), reverse=True)
-            rows.append((*(values + [0.0] * 3)[:3], sum(values), sum(x > 2 for x in values), math.log1p(len(chunks))))
+            rows.append((*(values + [0.0] * 3)[:3], sum(values[:10]), sum(x > 2 for x in values[:10]), math.log1p(len(chunks))))
         return np.array(rows, float).reshape(len(rows), 6)
 
 
@@ -176,10 +178,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     sizes = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
     bad, good = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0))
-    odds = F.log((F.col("bad") + 0.1) / (sizes.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (sizes.get(0, 0) + 1))
+    # The lower end of the log odds' 90 % interval, so that a few chance hits of a rare word weigh little.
+    doubt = 1.64 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    odds = F.log((F.col("bad") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (sizes.get(0, 0) + 1)) - doubt
+    rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
+    term = lambda seen, share: F.when(seen > 0, seen * F.log(seen / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
+    chance = 2 * (term(F.col("bad"), rate) + term(F.col("good"), 1 - rate))
     table = (
         counted.select("text", "toxic").mapInPandas(count, "word string, toxic int, n long")
-        .groupBy("word").agg(bad.alias("bad"), good.alias("good")).where("bad >= 3").withColumn("odds", odds).where("odds > 1")
+        .groupBy("word").agg(bad.alias("bad"), good.alias("good"))
+        .where(chance > SURE).withColumn("odds", odds).where("odds > 0.5")
         .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").limit(most_keys)
     )
     model = ToxicityModel(letters, {r["word"]: r["odds"] for r in table.select("word", "odds").collect()})
