@@ -36,8 +36,8 @@ SPACED = re.compile(r"(?<!\w)[a-z0-9@$!*]([ .\-_])[a-z0-9@$!*](?:\1[a-z0-9@$!*])
 DISGUISE = re.compile(r"[0-9@$!|+(*]|([a-z])\1\1")
 MIXED = re.compile(r"[a-z0-9@$!|+(*]+")
 WORDS = re.compile(r"[^\W\d_]+")
-#: Likelihood ratio that a word needs; chance alone gives it to one in ten thousand.
-SURE = 15.0
+#: Likelihood ratio that a word needs; chance alone gives it to one in a hundred thousand.
+SURE = 20.0
 #: Runs without spaces that a task remembers the words of.
 KNOWN = 200_000
 DECORATION = "!*$|+("
