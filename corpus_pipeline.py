@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing, packing, quality_rules, simhash, toxicity
 from shelfcast.llm.jobs import word_tokenizer
-from shelfcast.llm.text import spaced_words
+from shelfcast.llm.text import small_batches, spaced_words
 from shelfcast.session import run_dir, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity; the labels table teaches the model."""
+    small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.fit_toxicity(docs, labels, "doc_id", "text", "toxic")
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < 0.5)

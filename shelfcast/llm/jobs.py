@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import cotraining, license_scan, mixing, packing, quality_rules, simhash, toxicity, url_rules, vector_search
-from shelfcast.llm.text import spaced_words
+from shelfcast.llm.text import small_batches, spaced_words
 from shelfcast.session import table_path
 
 URL_RULES_SQL = """
@@ -25,6 +25,7 @@ URL_RULES_SQL = """
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -154,8 +154,9 @@ def mix(
     held = placed.select("row", "source", "start", "size", F.explode(numbers).alias("block"))
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
+    # Both sides grow with the corpus, though the slots come from a short list of shards: never a broadcast.
     spans = (
-        held.join(dealt, ["source", "block"]).withColumns({"skip": begin - F.col("start"), "take": end - begin})
+        held.join(dealt.hint("merge"), ["source", "block"]).withColumns({"skip": begin - F.col("start"), "take": end - begin})
         .where("take > 0").select("row", "shard", "slot", "pass", "skip", "take")
     )
     return spans, rows.select("row", "id", F.col("source_name").alias("source"), "size", "source_size", "target")

@@ -28,7 +28,7 @@ class WordTokenizer:
     The chunks between spaces are encoded once each and looked up after that.
     """
 
-    KNOWN = 500_000
+    KNOWN = 100_000
 
     def __init__(self, definition: str):
         self.model, self.ids = Tokenizer.from_str(definition), {}

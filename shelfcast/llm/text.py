@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -23,3 +23,10 @@ def spaced_words(text: Column) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed a single time, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
+
+
+def small_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Hand Python workers at most ``rows`` texts at a time, unless the session asks for fewer."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))

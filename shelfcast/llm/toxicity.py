@@ -39,7 +39,7 @@ WORDS = re.compile(r"[^\W\d_]+")
 #: Likelihood ratio that a word needs; chance alone gives it to one in a hundred thousand.
 SURE = 20.0
 #: Runs without spaces that a task remembers the words of.
-KNOWN = 200_000
+KNOWN = 60_000
 DECORATION = "!*$|+("
 
 
