@@ -178,7 +178,7 @@ def tuned_preset(trial: dict) -> M.ModelPreset:
     return replace(M.BOOSTED, name="Boosted_tuned", **{name: trial[name] for name in TUNING_SPACE})
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 6, out_path: str | None = None) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 3, out_path: str | None = None) -> DataFrame:
     """Seeded trials of the boosting preset scored by five-fold mean absolute error; the table is written."""
     data = model_table(spark, data_dir, fold_col="fold_5")
     try:
