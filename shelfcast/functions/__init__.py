@@ -1,27 +1 @@
 """Column expressions used by the operators."""
-
-from shelfcast.functions.columns import (
-    age,
-    cross_category,
-    finite_or_null,
-    flag,
-    nan_to_null,
-    ordinal,
-    prefix,
-    replace_exact,
-    safe_ratio,
-)
-from shelfcast.functions.folds import fold_of
-
-__all__ = [
-    "age",
-    "cross_category",
-    "finite_or_null",
-    "flag",
-    "fold_of",
-    "nan_to_null",
-    "ordinal",
-    "prefix",
-    "replace_exact",
-    "safe_ratio",
-]

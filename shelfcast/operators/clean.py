@@ -70,12 +70,16 @@ def impute_median(
     return out
 
 
-def replace_sentinel(df: DataFrame, col: str, by: str, sentinel: float = 0.0) -> DataFrame:
+def replace_sentinel(
+    df: DataFrame, col: str, by: str, sentinel: float = 0.0, stats_from: DataFrame | None = None
+) -> DataFrame:
     """Replaces the sentinel with the group mean; the mean counts the sentinels.
 
     NULLs stay NULL; a sentinel in a row with a NULL key becomes NULL.
+    ``stats_from`` is the table to take the means from, if ``df`` is a longer plan
+    over the same rows.
     """
-    stats = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.avg(col).alias("_group_mean"))
+    stats = (df if stats_from is None else stats_from).where(F.col(by).isNotNull()).groupBy(by).agg(F.avg(col).alias("_group_mean"))
     out = df.join(stats, by, "left")
     return out.withColumn(
         col, F.when(F.col(col) == F.lit(sentinel), F.col("_group_mean")).otherwise(F.col(col))
@@ -88,11 +92,15 @@ def impute_from_key(
     key: str,
     order: Sequence[str | object],
     default: str,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Fills a NULL with the key's first non-NULL value in ``order``, else ``default``."""
+    """Fills a NULL with the key's first non-NULL value in ``order``, else ``default``.
+
+    ``stats_from`` is as in :func:`replace_sentinel`.
+    """
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     known = (
-        df.where(F.col(col).isNotNull() & F.col(key).isNotNull())
+        (df if stats_from is None else stats_from).where(F.col(col).isNotNull() & F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min_by(F.col(col), order_struct).alias("_known"))
     )
@@ -106,25 +114,20 @@ def source_rank(tag: str = spec.SOURCE):
 
 
 def clean(df: DataFrame, exact: bool = True) -> DataFrame:
-    """The whole cleaning stage: fat labels, item weight, visibility, outlet size.
+    """The cleaning stage: fat labels, item weight, visibility, outlet size, as far as ``df`` has these columns.
 
-    Only the item-weight stages depend on each other; the visibility means and
-    the known outlet sizes are aggregated from the input itself, so the plan
-    references the input a bounded number of times.
+    The three item-weight stages depend on each other and refer to the input
+    eight times, so a table with weights should be a written one. The visibility
+    means and the known outlet sizes are aggregated from the input itself.
     """
-    vis = df.where(F.col("X5").isNotNull()).groupBy("X5").agg(F.avg("X4").alias("_type_vis_mean"))
-    order = F.struct(source_rank(), F.col(spec.RECEIVED_AT), F.col(spec.ID))
-    sizes = (
-        df.where(F.col("X9").isNotNull() & F.col("X7").isNotNull())
-        .groupBy("X7")
-        .agg(F.min_by(F.col("X9"), order).alias("_known_size"))
-    )
-    out = normalize_labels(df, "X3")
-    out = impute_median(out, "X2", [["X1"], ["X5"], []], exact=exact)
-    out = out.join(vis, "X5", "left").join(sizes, "X7", "left")
-    return out.withColumns(
-        {
-            "X4": F.when(F.col("X4") == F.lit(0.0), F.col("_type_vis_mean")).otherwise(F.col("X4")),
-            "X9": F.coalesce(F.col("X9"), F.col("_known_size"), F.lit(spec.DEFAULT_OUTLET_SIZE)),
-        }
-    ).drop("_type_vis_mean", "_known_size")
+    out = df
+    if "X3" in df.columns:
+        out = normalize_labels(out, "X3")
+    if "X2" in df.columns:
+        out = impute_median(out, "X2", [["X1"], ["X5"], []], exact=exact)
+    if "X4" in df.columns:
+        out = replace_sentinel(out, "X4", "X5", stats_from=df)
+    if "X9" in df.columns:
+        order = [source_rank(), F.col(spec.RECEIVED_AT), F.col(spec.ID)]
+        out = impute_from_key(out, "X9", "X7", order, spec.DEFAULT_OUTLET_SIZE, stats_from=df)
+    return out

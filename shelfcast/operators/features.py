@@ -9,18 +9,22 @@ from shelfcast import spec
 from shelfcast.functions.columns import age, cross_category, finite_or_null, flag, ordinal, prefix, safe_ratio
 
 
+def category_keys(df: DataFrame) -> DataFrame:
+    """Item category and category-by-outlet-type key."""
+    return df.withColumn("Item_Cat", prefix("X1", 2)).withColumn("Cat_x_Outlet", cross_category(["Item_Cat", "X11"]))
+
+
 def category_codes(df: DataFrame) -> DataFrame:
     """Outlet age, item category, ordinal codes, grocery flag and category-by-outlet-type key."""
-    return df.withColumns(
+    return category_keys(df).withColumns(
         {
             "Outlet_Age": age("X8", spec.AS_OF_YEAR),
-            "Item_Cat": prefix("X1", 2),
             "X9_ord": ordinal("X9", spec.OUTLET_SIZE_LEVELS),
             "X10_ord": ordinal("X10", spec.LOCATION_TIER_LEVELS),
             "X11_ord": ordinal("X11", spec.OUTLET_TYPE_LEVELS),
             "Is_Grocery": flag("X11", spec.GROCERY),
         }
-    ).withColumn("Cat_x_Outlet", cross_category(["Item_Cat", "X11"]))
+    )
 
 
 def price_transforms(df: DataFrame) -> DataFrame:
@@ -46,8 +50,3 @@ def align_columns(df: DataFrame, like: list[str], fill: float = 0.0) -> DataFram
     """Columns of ``like`` in that order; missing ones are added as ``fill``, extra ones dropped."""
     present = set(df.columns)
     return df.select(*[F.col(c) if c in present else F.lit(fill).alias(c) for c in like])
-
-
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """Replaces NULLs in the named columns with constants."""
-    return df.fillna(values)

@@ -8,20 +8,50 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.operators import clean as C
-from shelfcast.session import run_dir
+from shelfcast.session import remove_run_dir, run_dir
 from shelfcast.sources import raw
 
 OUTPUT_COLUMNS = [spec.ID, spec.SOURCE] + spec.FEATURE_COLUMNS_RAW + [spec.LABEL]
 
 
-def population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current versions of train and test rows, tagged, keeping ``received_at`` for ordering."""
-    return C.union_tagged(raw.current_train(spark, data_dir), raw.current_test(spark, data_dir))
+#: Columns that the cleaning rule of a column looks at beside it.
+RULE_INPUTS = {"X2": ["X1", "X5"], "X4": ["X5"], "X9": ["X7"]}
+
+
+def population(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current versions of train and test rows, tagged, keeping ``received_at`` for ordering.
+
+    Only ``columns`` are read, if given.
+    """
+    return C.union_tagged(raw.current_train(spark, data_dir, columns), raw.current_test(spark, data_dir, columns))
+
+
+def clean_columns(spark: SparkSession, data_dir: str, columns: Sequence[str], written: bool = False) -> DataFrame:
+    """row_id, source and the given columns of all current rows, cleaned.
+
+    Only these columns and those that their rules look at are read. The result
+    is a lazy plan; a job that goes over it many times asks for a ``written``
+    table. With item weights the current versions are written first in any case,
+    as the three medians refer to them eight times.
+    """
+    needed = {*columns, *(x for c in columns for x in RULE_INPUTS.get(c, []))}
+    rows = population(spark, data_dir, sorted(needed))
+    if "X2" in needed:
+        rows = _written(spark, rows, "current_rows")
+    out = C.clean(rows).select(spec.ID, spec.SOURCE, *columns)
+    return _written(spark, out, "clean_columns") if written else out
+
+
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    path = run_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def union_tagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,54 +61,46 @@ def union_tagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_fat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """X3 with 'LF' and 'low fat' mapped to 'Low Fat' and 'reg' to 'Regular'."""
-    return C.normalize_labels(population(spark, data_dir), "X3").select(spec.ID, "X3")
+    return clean_columns(spark, data_dir, ["X3"]).select(spec.ID, "X3")
 
 
 def impute_item_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """X2 filled by item median, then item-type median, then the overall median."""
-    return C.impute_median(population(spark, data_dir), "X2", [["X1"], ["X5"], []]).select(spec.ID, "X2")
+    return clean_columns(spark, data_dir, ["X2"]).select(spec.ID, "X2")
 
 
 def approx_impute_item_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same three-stage fill with approximate medians (values of the group, rank error 1e-4)."""
-    return C.impute_median(population(spark, data_dir), "X2", [["X1"], ["X5"], []], exact=False).select(
-        spec.ID, "X2"
-    )
+    rows = _written(spark, population(spark, data_dir, ["X1", "X2", "X5"]), "current_rows")
+    return C.clean(rows, exact=False).select(spec.ID, "X2")
 
 
 def fix_zero_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero X4 replaced by its item type's mean visibility (zeros counted)."""
-    return C.replace_sentinel(population(spark, data_dir), "X4", "X5").select(spec.ID, "X4")
+    return clean_columns(spark, data_dir, ["X4"]).select(spec.ID, "X4")
 
 
 def impute_outlet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing X9 from the outlet's first known size (train first, then arrival), else 'Small'."""
-    pop = population(spark, data_dir)
-    out = C.impute_from_key(
-        pop, "X9", "X7", [C.source_rank(), F.col(spec.RECEIVED_AT), F.col(spec.ID)], spec.DEFAULT_OUTLET_SIZE
-    )
-    return out.select(spec.ID, "X9")
-
-
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned population as a lazy plan (all four rules)."""
-    return C.clean(population(spark, data_dir)).select(*OUTPUT_COLUMNS)
+    return clean_columns(spark, data_dir, ["X9"]).select(spec.ID, "X9")
 
 
 def write_clean_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Writes the cleaned table and returns it read back, cutting the lineage.
+    """Writes the cleaned table with all columns and returns it read back.
 
-    Feature jobs start from this table, so the cleaning plan (four aggregates
-    and joins) runs once. ``out_path`` defaults to a new folder under the
-    session's shared folder.
+    ``out_path`` must not exist yet; it defaults to a new folder under the
+    session's shared folder. The current versions are picked once, into a table
+    that is removed when the cleaned one is complete.
     """
-    path = out_path or run_dir(spark, "clean_rows")
-    cleaned(spark, data_dir).write.mode("overwrite").parquet(path)
+    path, current = out_path or run_dir(spark, "clean_rows"), run_dir(spark, "current_rows")
+    population(spark, data_dir).write.parquet(current)
+    C.clean(spark.read.parquet(current)).select(*OUTPUT_COLUMNS).write.parquet(path)
+    remove_run_dir(spark, current)
     return spark.read.parquet(path)
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned train-and-test table every feature job starts from (written)."""
+    """The cleaned train-and-test table that the feature table starts from (written)."""
     return write_clean_rows(spark, data_dir)
 
 

@@ -1,8 +1,7 @@
 """Feature jobs over the cleaned table, and the model-ready feature table.
 
-Each job reads the landing tables from ``data_dir``, runs the cleaning stage
-(written once, so the many aggregates below start from a plain scan) and
-derives its features. ``build_feature_table`` assembles all of them with one
+Each job reads only its own columns of the landing tables in ``data_dir`` and
+cleans those; jobs that go over their rows many times write them once. ``build_feature_table`` assembles all of them with one
 aggregate per key set: outlet, item type, item, (item, outlet) and
 (type, outlet) statistics are each computed once and joined once.
 """
@@ -17,8 +16,9 @@ from shelfcast.functions.columns import safe_ratio
 from shelfcast.functions.folds import fold_of, fold_sql
 from shelfcast.operators import binning, encoders, grouped, label_stats
 from shelfcast.operators.features import category_codes as _codes
+from shelfcast.operators.features import category_keys
 from shelfcast.operators.features import price_transforms as _transforms
-from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, CURRENT_CTES_SQL, write_clean_rows
+from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, CURRENT_CTES_SQL, clean_columns, write_clean_rows
 from shelfcast.session import run_dir
 from shelfcast.sources import raw
 
@@ -29,8 +29,11 @@ TRANSFORM_COLUMNS = [
 ]
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_clean_rows(spark, data_dir)
+#: What item category, category-by-outlet key and the other codes are made from.
+CODE_INPUTS = ["X1", "X8", "X9", "X10", "X11"]
+INDICATOR_INPUTS = ["X1", "X3", "X5", "X7", "X11"]
+ENCODER_INPUTS = ["X1", "X5", "X6", "X7", "X10", "X11", spec.LABEL]
+LABEL_STAT_INPUTS = ["X1", "X5", "X7", spec.LABEL]
 
 
 def with_folds(df: DataFrame) -> DataFrame:
@@ -46,12 +49,12 @@ def with_folds(df: DataFrame) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlet age, item category, ordinal codes, grocery flag, category-by-outlet-type key."""
-    return _codes(_clean(spark, data_dir)).select(spec.ID, *CODE_COLUMNS)
+    return _codes(clean_columns(spark, data_dir, CODE_INPUTS)).select(spec.ID, *CODE_COLUMNS)
 
 
 def price_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price interactions, powers and price per weight."""
-    return _transforms(_codes(_clean(spark, data_dir))).select(spec.ID, *TRANSFORM_COLUMNS)
+    return _transforms(_codes(clean_columns(spark, data_dir, [*CODE_INPUTS, "X2", "X6"]))).select(spec.ID, *TRANSFORM_COLUMNS)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +70,19 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price decile bins (exact interpolated edges, right-closed, repeated edges merged)."""
-    return binning.quantile_bin(_clean(spark, data_dir), "X6", "MRP_bin").select(spec.ID, "MRP_bin")
+    return binning.quantile_bin(clean_columns(spark, data_dir, ["X6"]), "X6", "MRP_bin").select(spec.ID, "MRP_bin")
 
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price decile bins from approximate edges (rank error 1e-4 of n)."""
-    return binning.quantile_bin(_clean(spark, data_dir), "X6", "MRP_bin", exact=False).select(
+    return binning.quantile_bin(clean_columns(spark, data_dir, ["X6"]), "X6", "MRP_bin", exact=False).select(
         spec.ID, "MRP_bin"
     )
 
 
 def outlet_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price against its outlet: deviation, ratio, diversity, item count, deviation within type."""
-    out = grouped.outlet_price_features(_clean(spark, data_dir))
+    out = grouped.outlet_price_features(clean_columns(spark, data_dir, ["X1", "X5", "X6", "X7"]))
     return out.select(
         spec.ID, "MRP_dev_outlet", "MRP_ratio_outlet", "Outlet_price_diversity", "Outlet_item_count",
         "MRP_dev_type_outlet",
@@ -88,13 +91,13 @@ def outlet_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rank_in_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-tie percentile rank of the price within its outlet."""
-    out = grouped.group_pct_rank(_clean(spark, data_dir), "X6", "X7", "MRP_pct_in_outlet")
+    out = grouped.group_pct_rank(clean_columns(spark, data_dir, ["X6", "X7"]), "X6", "X7", "MRP_pct_in_outlet")
     return out.select(spec.ID, "MRP_pct_in_outlet")
 
 
 def item_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item price statistics, deviation from the item mean, item-at-outlet frequency."""
-    out = grouped.item_price_stats(_clean(spark, data_dir))
+    out = grouped.item_price_stats(clean_columns(spark, data_dir, ["X1", "X6", "X7"]))
     return out.select(
         spec.ID, "Item_MRP_mean", "Item_MRP_std", "Item_MRP_min", "Item_MRP_max", "MRP_dev_from_item_mean",
         "Item_Outlet_freq",
@@ -103,7 +106,7 @@ def item_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visibility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visibility against its item type's and its outlet's mean."""
-    df = _clean(spark, data_dir)
+    df = clean_columns(spark, data_dir, ["X4", "X5", "X7"])
     out = grouped.visibility_ratio(df)
     vis = grouped.group_aggregate(df, ["X7"], [F.avg("X4").alias("_m")])
     out = out.join(vis, "X7", "left").withColumn("Vis_dev_outlet", F.col("X4") - F.col("_m"))
@@ -111,44 +114,44 @@ def visibility_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_base(df: DataFrame) -> DataFrame:
-    """Cleaned rows with category codes and the price decile, the inputs of the encoders."""
-    return binning.quantile_bin(_codes(df), "X6", "MRP_bin")
+    """Cleaned rows with category keys and the price decile, the inputs of the encoders."""
+    return binning.quantile_bin(category_keys(df), "X6", "MRP_bin")
 
 
 def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """(row_id, feature) indicators of six categorical columns, first sorted level dropped."""
-    return encoders.one_hot_long(_codes(_clean(spark, data_dir)), spec.ONE_HOT)
+    return encoders.one_hot_long(category_keys(clean_columns(spark, data_dir, INDICATOR_INPUTS)), spec.ONE_HOT)
 
 
 def smoothed_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed label-mean lookup (strength 20) for the seven encoded columns."""
-    base = _encoded_base(_clean(spark, data_dir))
+    base = _encoded_base(clean_columns(spark, data_dir, ENCODER_INPUTS, written=True))
     labelled = base.where((F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull())
     return encoders.target_encoding_table(labelled, spec.TARGET_ENCODED)
 
 
 def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven encodings per row; a labelled row uses only labels outside its fold of five."""
-    base = with_folds(_encoded_base(_clean(spark, data_dir))).withColumnRenamed("fold_5", "fold")
+    base = with_folds(_encoded_base(clean_columns(spark, data_dir, ENCODER_INPUTS, written=True))).withColumnRenamed("fold_5", "fold")
     return encoders.oof_target_encoding(base, spec.TARGET_ENCODED, "fold")
 
 
 def label_stats_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlet, type and item label statistics (own label included) on every row."""
-    out = label_stats.label_stats_features(_clean(spark, data_dir))
+    out = label_stats.label_stats_features(clean_columns(spark, data_dir, LABEL_STAT_INPUTS, written=True))
     return out.select(spec.ID, *label_stats.LABEL_STAT_COLUMNS)
 
 
 def label_stats_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label statistics without self-leakage: each labelled row uses other folds of ten."""
-    df = with_folds(_clean(spark, data_dir)).withColumnRenamed("fold_10", "fold")
+    df = with_folds(clean_columns(spark, data_dir, LABEL_STAT_INPUTS, written=True)).withColumnRenamed("fold_10", "fold")
     out = label_stats.label_stats_oof(df, "fold", spec.MODEL_FOLDS)
     return out.select(spec.ID, "fold", *label_stats.LABEL_STAT_COLUMNS)
 
 
 def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test row counts and the number of model features including indicators."""
-    df = _codes(_clean(spark, data_dir))
+    df = category_keys(clean_columns(spark, data_dir, INDICATOR_INPUTS))
     counts = df.agg(
         F.count_if(F.col(spec.SOURCE) == "train").alias("train_rows_n"),
         F.count_if(F.col(spec.SOURCE) == "test").alias("test_rows_n"),
@@ -180,7 +183,7 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
     referenced a fixed number of times, so the plan does not grow with the
     number of features.
     """
-    base = with_folds(_transforms(_encoded_base(clean)))
+    base = with_folds(_transforms(binning.quantile_bin(_codes(clean), "X6", "MRP_bin")))
     lab = (F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull()
     y = F.when(lab, F.col(spec.LABEL))
     outlet = grouped.group_aggregate(base, ["X7"], [
@@ -244,7 +247,7 @@ def write_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
                         leak_free_label_stats: bool = False) -> DataFrame:
     """Builds the feature table from the landing tables, writes it and reads it back."""
     path = out_path or run_dir(spark, "feature_table")
-    feature_table(_clean(spark, data_dir), leak_free_label_stats).write.mode("overwrite").parquet(path)
+    feature_table(write_clean_rows(spark, data_dir), leak_free_label_stats).write.parquet(path)
     return spark.read.parquet(path)
 
 

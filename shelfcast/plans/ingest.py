@@ -46,7 +46,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     train = ingest(spark, raw.read_train(spark, data_dir), labelled=True).quarantine("train")
     test = ingest(spark, raw.read_test(spark, data_dir), labelled=False).quarantine("test")
     path = run_dir(spark, "quarantine")
-    train.unionByName(test).write.mode("overwrite").parquet(path)
+    train.unionByName(test).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -24,7 +24,7 @@ from shelfcast.operators import models as M
 from shelfcast.plans import diagnostics as PD
 from shelfcast.plans import predictions as PP
 from shelfcast.functions.folds import fold_sql
-from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, write_clean_rows
+from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, clean_columns
 from shelfcast.plans.features import with_folds, write_feature_table
 from shelfcast.session import run_dir
 
@@ -33,13 +33,13 @@ def model_table(spark: SparkSession, data_dir: str, fold_col: str = "fold_10") -
     """Feature table -> model input, written once and read back (persisted)."""
     ft = write_feature_table(spark, data_dir)
     path = run_dir(spark, "model_input")
-    M.model_input(ft, fold_col=fold_col).write.mode("overwrite").parquet(path)
+    M.model_input(ft, fold_col=fold_col).write.parquet(path)
     return spark.read.parquet(path).persist()
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -54,7 +54,7 @@ def ridge_oof_predictions(spark: SparkSession, data_dir: str, alpha: float = 5.0
     All ten fold models and their average come from one aggregate of
     sufficient statistics per fold (see :mod:`shelfcast.operators.ridge`).
     """
-    rows = with_folds(write_clean_rows(spark, data_dir)).select(
+    rows = with_folds(clean_columns(spark, data_dir, ["X6", "X8", "X11", spec.LABEL], written=True)).select(
         spec.ID, spec.SOURCE, spec.LABEL, F.col("fold_10").alias("fold"),
         F.col("X6").alias("_x1"), (F.lit(spec.AS_OF_YEAR) - F.col("X8")).cast("double").alias("_x2"),
         flag("X11", spec.GROCERY).cast("double").alias("_x3"),
@@ -194,7 +194,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 3, out_
     types = ", ".join(f"{name} {'int' if kind == 'int' else 'double'}" for name, (_, _, kind) in TUNING_SPACE.items())
     table = spark.createDataFrame([(*r, r is best) for r in rows], f"trial int, {types}, cv_mae double, best boolean")
     path = out_path or run_dir(spark, "tuning_trials")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -268,7 +268,7 @@ def run_models(spark: SparkSession, data_dir: str, tune_trials: int = 2, out_roo
         w, blend_mae = ensemble.fit_blend(blend_rows, models_all)
         blend_rows.unpersist()
         weights = ensemble.weights_frame(spark, dict(zip(models_all, w)))
-        weights.write.mode("overwrite").parquet(f"{root}/blend_weights")
+        weights.write.parquet(f"{root}/blend_weights")
         blend = ensemble.apply_blend(all_preds, weights)
         average = ensemble.average_blend(all_preds)
         test_blend = blend.where(F.col("source") == "test")
@@ -299,9 +299,9 @@ def run_models(spark: SparkSession, data_dir: str, tune_trials: int = 2, out_roo
         rank = F.row_number().over(Window.orderBy(F.col("mae").asc(), F.col("model").asc())).cast("int")
         board = board.select("model", rank.alias("rank"), "mae", "rmse", "r2").withColumn(
             "is_best", F.col("rank") == 1)
-        board.write.mode("overwrite").parquet(f"{root}/leaderboard")
+        board.write.parquet(f"{root}/leaderboard")
         for job in (PD.target_histogram, PD.target_box_stats, PD.feature_correlation_matrix, PD.price_target_density):
-            job(spark, data_dir).write.mode("overwrite").parquet(f"{root}/{job.__name__}")
+            job(spark, data_dir).write.parquet(f"{root}/{job.__name__}")
         return spark.read.parquet(f"{root}/leaderboard")
     finally:
         data.unpersist()

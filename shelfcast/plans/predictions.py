@@ -40,7 +40,7 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_fold_predictions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Rewrites the prediction store with one row per (row_id, model)."""
     path = out_path or run_dir(spark, "fold_predictions")
-    store(spark, data_dir).write.mode("overwrite").parquet(path)
+    store(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path).select("row_id", "source", "fold", "model", "prediction")
 
 
@@ -156,7 +156,7 @@ def fit_blend_weights(spark: SparkSession, data_dir: str, models: Sequence[str]
         "model string, weight double, shown boolean, blend_mae double",
     )
     path = out_path or run_dir(spark, "blend_weights")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -226,7 +226,7 @@ def write_submission(spark: SparkSession, data_dir: str, predictions: DataFrame
     if not filled.where(F.col("Y").isNull()).isEmpty():
         raise ValueError("a template row has no prediction; nothing was written")
     path = os.path.join(out_path or run_dir(spark, "submissions"), name)
-    filled.orderBy("row_id").write.mode("overwrite").option("header", True).csv(path)
+    filled.orderBy("row_id").write.option("header", True).csv(path)
     return spark.read.schema("row_id long, Y double").option("header", True).csv(path)
 
 
@@ -234,7 +234,7 @@ def append_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training rows plus test rows labelled with the plain-average prediction."""
     from shelfcast.plans.cleaning import population
 
-    rows = population(spark, data_dir)
+    rows = population(spark, data_dir, [spec.LABEL])
     lab = rows.where((F.col("source") == "train") & F.col(spec.LABEL).isNotNull()).select(
         "row_id", "source", F.col(spec.LABEL).alias("label"), F.lit(False).alias("pseudo")
     )
@@ -428,7 +428,7 @@ def blend_with_stack(spark: SparkSession, data_dir: str, models: Sequence[str] =
         "model string, weight double, shown boolean, blend_mae double",
     )
     path = out_path or run_dir(spark, "blend_weights_with_stack")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -40,17 +40,18 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    if _LOCAL_WORK_ROOT is not None:
-        return _LOCAL_WORK_ROOT
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get()).rstrip("/")
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not spark.sparkContext.master.startswith("local"):
+        if context_dir.isDefined():
+            return str(context_dir.get()).rstrip("/")
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if _LOCAL_WORK_ROOT is None:
+        if context_dir.isDefined():
+            return str(context_dir.get()).rstrip("/")
         _LOCAL_WORK_ROOT = tempfile.mkdtemp(prefix="shelfcast-")
-    # The setting itself is fixed once the session runs; the context's checkpoint folder is not.
-    spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_WORK_ROOT, "rdd"))
+    if not context_dir.isDefined():
+        # The setting itself is fixed once the session runs; the context's checkpoint folder is not.
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_WORK_ROOT, "rdd"))
     return _LOCAL_WORK_ROOT
 
 
@@ -59,5 +60,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Removes an intermediate table of the running job: a folder that it got from ``run_dir`` itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -1,29 +1 @@
-"""Landing tables, curated tables, quarantine, merges and the submission sink."""
-
-from shelfcast.sources.raw import (
-    PREDICTION_SCHEMA,
-    TEST_SCHEMA,
-    TRAIN_SCHEMA,
-    current_labels,
-    current_test,
-    current_train,
-    current_versions,
-    read_predictions,
-    read_template,
-    read_test,
-    read_train,
-)
-
-__all__ = [
-    "PREDICTION_SCHEMA",
-    "TEST_SCHEMA",
-    "TRAIN_SCHEMA",
-    "current_labels",
-    "current_test",
-    "current_train",
-    "current_versions",
-    "read_predictions",
-    "read_template",
-    "read_test",
-    "read_train",
-]
+"""Landing tables, curated tables, quarantine and merges."""

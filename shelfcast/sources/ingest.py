@@ -65,17 +65,6 @@ def quarantined(state: DataFrame, source: str) -> DataFrame:
     )
 
 
-def merge(state: DataFrame, batch: DataFrame, labelled: bool) -> DataFrame:
-    """Merges a raw batch into the state: per row id the greatest received_at wins.
-
-    Exact repeats and re-applied batches change nothing. The state and the
-    batch are unioned and reduced by a hash aggregate on row_id, so the merge
-    shuffles by row id once.
-    """
-    incoming = validated_current(batch, labelled)
-    return validated_current_of_union(state, incoming, labelled)
-
-
 def validated_current_of_union(state: DataFrame, incoming: DataFrame, labelled: bool) -> DataFrame:
     cols = TRAIN_COLUMNS if labelled else TEST_COLUMNS
     both = state.select(*cols, "_reasons").unionByName(incoming.select(*cols, "_reasons"))

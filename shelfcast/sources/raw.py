@@ -6,6 +6,8 @@ one row id; the version with the greatest ``received_at`` is current.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,9 +95,10 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_versions(df: DataFrame, key: str = spec.ID, order: str = spec.RECEIVED_AT) -> DataFrame:
     """One row per key: the version with the greatest ``order`` value.
 
-    A hash aggregate with ``max_by`` combines map-side, so a row id delivered
-    many times never gathers more than one candidate per task before the
-    shuffle, and no sort is needed. Versions of one key never share an
+    ``max_by`` combines map-side, so a row id delivered many times never gathers
+    more than one candidate per task before the shuffle. Fixed-width columns are
+    hash-aggregated; text columns need a sort within the tasks. Select the columns
+    first: all that ``df`` has are read. Versions of one key never share an
     ``order`` value, and equal ones are exact copies, so the pick is unique.
     """
     cols = [c for c in df.columns if c != key]
@@ -109,12 +112,20 @@ def current_versions(df: DataFrame, key: str = spec.ID, order: str = spec.RECEIV
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def current_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_versions(read_train(spark, data_dir))
+def _current(rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    if columns is not None:
+        rows = rows.select(spec.ID, *[c for c in rows.columns if c in columns], spec.RECEIVED_AT)
+    return current_versions(rows)
+
+
+def current_train(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current training rows with all columns, or with id, ``columns`` and arrival time only."""
+    return _current(read_train(spark, data_dir), columns)
 
 
-def current_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_versions(read_test(spark, data_dir))
+def current_test(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current rows to predict; ``columns`` as for the training rows, without the label."""
+    return _current(read_test(spark, data_dir), columns)
 
 
 def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
