@@ -1,6 +1,6 @@
 """A mix of sources in target proportions, drawn block by block.
 
-The words of a source, in order of its documents' ids, form one stream that is
+The words of a source, its documents in a fixed order, form one stream that is
 cut into blocks of a fixed length. A source's share of the mix is a number of
 slots. Each output shard draws how many slots it takes from every source, and
 the slots of a source go through a pseudorandom permutation of its blocks, pass
@@ -149,7 +149,7 @@ def mix(
                     at += len(slot)
 
     dealt = docs.sparkSession.range(shards).mapInPandas(deal, "shard long, slot long, source int, block long, pass long, words long")
-    placed = _starts(rows.where("size > 0"), per_chunk=20_000)
+    placed = _starts(rows.where("size > 0"), per_chunk=2_000)
     numbers = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))
     held = placed.select("row", "source", "start", "size", F.explode(numbers).alias("block"))
     begin = F.greatest("start", F.col("block") * block_words)
