@@ -163,3 +163,31 @@ def encode_with_table(rows: DataFrame, table: DataFrame, cols: Sequence[str], pr
             f"_v_{c}", f"_e_{c}"
         )
     return out
+
+
+def smoothing_errors(rows: DataFrame, cols: Sequence[str], strengths: Sequence[int], fold_col: str = "fold",
+                     target: str = spec.LABEL) -> DataFrame:
+    """(column, m, mae, best): how well out-of-fold encodings of each smoothing strength match the labels.
+
+    ``rows`` are labelled and have a fold. mae is the mean over folds of each
+    fold's mean absolute error; the best strength has the lowest, the smallest
+    one on ties. All strengths share one pass. NULL values are encoded as the mean.
+    """
+    mu = F.lit(rows.agg(F.avg(target)).first()[0]).cast("double")
+    vals = long_values(rows, cols, keep=[target, fold_col])
+    own = vals.where(F.col("value").isNotNull()).groupBy("column", "value", fold_col).agg(
+        F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    totals = own.groupBy("column", "value").agg(F.sum("_s").alias("_all_s"), F.sum("_n").alias("_all_n"))
+    rest = own.join(totals, ["column", "value"]).select(
+        "column", "value", fold_col, (F.col("_all_s") - F.col("_s")).alias("_s"), (F.col("_all_n") - F.col("_n")).alias("_n"))
+
+    def error(m: int):
+        encoding = F.coalesce((F.col("_s") + F.lit(float(m)) * mu) / (F.col("_n") + F.lit(float(m))), mu)
+        return F.abs(F.col(target) - encoding)
+
+    joined = vals.join(rest, ["column", "value", fold_col], "left")
+    per_fold = joined.groupBy("column", fold_col).agg(*[F.avg(error(m)).alias(f"m{m}") for m in strengths])
+    errors = per_fold.groupBy("column").agg(
+        F.array(*[F.struct(F.avg(f"m{m}").alias("mae"), F.lit(m).alias("m")) for m in strengths]).alias("e"))
+    out = errors.select("column", F.array_min("e")["m"].alias("_best"), F.explode("e").alias("e"))
+    return out.select("column", "e.m", "e.mae", (F.col("e.m") == F.col("_best")).alias("best"))

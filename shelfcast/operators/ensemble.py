@@ -226,3 +226,26 @@ def fit_blend(rows: DataFrame, models: Sequence[str], label: str = "label", star
     # The reported error is that of the final, normalised weights.
     best_mae = float(blend_maes(rows, models, np.array([w_best]), label)[0])
     return w_best, best_mae
+
+
+# ------------------------------------------------------------ member selection
+
+def select_members(rows: DataFrame, models: Sequence[str], label: str = "label") -> list[tuple[str, int, float | None, bool]]:
+    """(model, step, mae, keep) in the order in which models join the plain average.
+
+    Each step adds the model that lowers the average's absolute error most, the
+    first by name on ties, with one aggregate over ``rows`` (a column per model).
+    Models up to the step with the lowest error are kept.
+    """
+    joined: list[str] = []
+    errors: list[float] = []
+    while len(joined) < len(models):
+        free = sorted(set(models) - set(joined))
+        total = sum((F.col(m) for m in joined), F.lit(0.0))
+        mean = lambda m: (total + F.col(m)) / F.lit(len(joined) + 1)
+        found = rows.agg(*[F.avg(F.abs(mean(m) - F.col(label))).alias(m) for m in free]).first()
+        best = min(free, key=lambda m: (found[m] or 0.0, m))
+        joined.append(best)
+        errors.append(found[best])
+    last = min(range(len(errors)), key=lambda i: (errors[i] or 0.0, i), default=0)
+    return [(m, i + 1, e, i <= last) for i, (m, e) in enumerate(zip(joined, errors, strict=True))]

@@ -8,6 +8,8 @@ aggregate per key set: outlet, item type, item, (item, outlet) and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +132,14 @@ def smoothed_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoders.target_encoding_table(labelled, spec.TARGET_ENCODED)
 
 
+def encoding_strengths(spark: SparkSession, data_dir: str, strengths: Sequence[int] = (1, 5, 10, 20, 50, 100, 200)) -> DataFrame:
+    """Out-of-fold error of each encoded column by smoothing strength, on the folds of the prediction store."""
+    base = _encoded_base(clean_columns(spark, data_dir, ENCODER_INPUTS, written=True))
+    folds = raw.read_predictions(spark, data_dir).groupBy(spec.ID).agg(F.min("fold").alias("fold")).where("fold is not null")
+    labelled = base.where((F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull()).join(folds, spec.ID)
+    return encoders.smoothing_errors(labelled, spec.TARGET_ENCODED, strengths)
+
+
 def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven encodings per row; a labelled row uses only labels outside its fold of five."""
     base = with_folds(_encoded_base(clean_columns(spark, data_dir, ENCODER_INPUTS, written=True))).withColumnRenamed("fold_5", "fold")

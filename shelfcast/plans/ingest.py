@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast import spec
+from shelfcast.operators.clean import union_tagged
 from shelfcast.plans.cleaning import CURRENT_CTES_SQL
 from shelfcast.session import run_dir
 from shelfcast.sources import raw
@@ -113,3 +115,12 @@ QUARANTINE_BAD_ROWS_SQL = f"""WITH {_CHECKED_SQL}
 SELECT 'train' AS source, row_id, unnest(reasons) AS reason, received_at FROM trv WHERE len(reasons) > 0
 UNION ALL
 SELECT 'test', row_id, unnest(reasons), received_at FROM tev WHERE len(reasons) > 0"""
+
+
+def load_delivered_rows(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """All delivered rows of a training and a test file, CSV or Parquet, in one table with their source.
+
+    Repeats and older versions are kept; rows to predict have a NULL label.
+    """
+    rows = union_tagged(raw.read_rows(spark, train_path, labelled=True), raw.read_rows(spark, test_path, labelled=False))
+    return rows.select(spec.SOURCE, *raw.TRAIN_SCHEMA.names)

@@ -160,6 +160,16 @@ def fit_blend_weights(spark: SparkSession, data_dir: str, models: Sequence[str]
     return spark.read.parquet(path)
 
 
+def select_blend_members(spark: SparkSession, data_dir: str, models: Sequence[str] = tuple(spec.STORED_MODELS)) -> DataFrame:
+    """The stored models in the order in which they improve a plain average, and which of them to keep."""
+    rows = _blend_rows(spark, data_dir, models).cache()
+    try:
+        steps = ensemble.select_members(rows, models)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(steps, "model string, step int, mae double, keep boolean")
+
+
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored models and the stacked model ranked by out-of-fold MAE; the best is flagged."""
     base = scored(spark, data_dir).select("row_id", "model", "prediction", "label")

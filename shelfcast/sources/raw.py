@@ -50,16 +50,26 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+#: Quotes inside quoted text are doubled, and a backslash is a character like any other.
+CSV_FORMAT = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads Parquet, or a headered CSV when the path ends in ``.csv``, with an explicit schema.
+    """Reads Parquet, or headered CSV when the path ends in ``.csv``, with an explicit schema.
 
-    CSV files without a column of the schema (a test file has no label) get
-    that column as NULL; no type inference pass is made.
+    CSV columns may come in any order. Those that the schema lacks are left out,
+    and those that the file lacks (a test file has no label) are NULL. Empty fields
+    are NULL, all other text stays as it is, line breaks in quotes included;
+    timestamps are UTC. A field that its column's type cannot hold is an error.
     """
     if path.lower().endswith(".csv"):
-        header = spark.read.option("header", True).csv(path).columns
-        present = T.StructType([f for f in schema.fields if f.name in header])
-        df = spark.read.option("header", True).schema(present).csv(path)
+        header = spark.read.options(**CSV_FORMAT).csv(path).columns
+        types = {f.name: f.dataType for f in schema.fields}
+        present = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+        df = spark.read.options(**CSV_FORMAT).option("mode", "FAILFAST").schema(present).csv(path)
         return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
