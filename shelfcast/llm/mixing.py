@@ -86,10 +86,17 @@ def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, s
 
 
 def _starts(docs: DataFrame, per_chunk: int) -> DataFrame:
-    """Each row's first word in its source's stream. Chunks of a source are summed before their sums are."""
+    """Each row's first word in its source's stream. Chunks of a source are summed before their sums are.
+
+    Rows go to chunks by id. Those of an id that would fill a chunk of its own are spread by row.
+    """
     n = docs.count()
     chunks = max(1, -(-n // per_chunk))
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    common = docs.groupBy("id").count().where(F.col("count") > per_chunk).select(F.col("id").alias("common"), F.lit(True).alias("spread"))
+    docs = (
+        docs.join(common, docs["id"].eqNullSafe(common["common"]), "left")
+        .withColumn("chunk", F.pmod(F.xxhash64("id", F.when(F.col("spread"), F.col("row"))), F.lit(chunks))).drop("common", "spread")
+    )
     ahead = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sums = docs.groupBy("source", "chunk").agg(F.sum("size").alias("in_chunk")).withColumn("ahead", F.coalesce(F.sum("in_chunk").over(ahead), F.lit(0)))
     inside = Window.partitionBy("source", "chunk").orderBy("id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,19 +110,22 @@ def _starts(docs: DataFrame, per_chunk: int) -> DataFrame:
 def mix(
     docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
     block_words: int = 256, shard_slots: int = 1024, seed: int = 17, id_col: str = "doc_id", source_col: str = "source",
+    row: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The spans of the mix, and one row per document.
 
     Spans have row, shard, slot, pass, skip and take: the document's words from
     ``skip`` on that stand at this slot of this shard. Documents have row, id,
     source, size, source_size and target. ``row`` tells input rows apart, so
-    repeated ids are documents of their own. Sources go by code point with null as
+    repeated ids are documents of their own; it is a new number unless a column of
+    unique ones is given. Sources go by code point with null as
     the last one; their weights repeat. The mix has ``share`` times the size of
     all documents, and no source or document more than ``most`` (a whole number)
     times its own. Documents without words and a null source are
     documents and a source like any other; an empty table gives an empty mix.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("name"), size.cast("long").alias("size")).checkpoint()
+    number = F.monotonically_increasing_id() if row is None else row
+    rows = docs.select(number.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("name"), size.cast("long").alias("size")).checkpoint()
     sources = sorted(rows.groupBy("name").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r["name"] is None, r["name"] or ""))
     sizes = [r["size"] for r in sources]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sources))], share * sum(sizes), most)
@@ -183,17 +193,18 @@ def words_at(texts: pd.Series, sizes: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([part(*x) for x in zip(texts, sizes, spans, strict=True)], dtype=object)
 
 
-def mixed_documents(docs: DataFrame, size: Column, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, size: Column, text_col: str = "text", **options) -> DataFrame:
     """The mix as documents: a row per document and pass with the words taken in it, and all other columns as they are.
 
-    ``options`` are those of ``mix``. Rows that share an id, null included, each
-    get the spans of all of them.
+    ``options`` are those of ``mix``. Rows that share an id, or have none, each get
+    their own spans: the documents are written once with a number per row.
     """
-    spans, rows = mix(docs, size, id_col=id_col, **options)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    spans, rows = mix(numbered, size, row=F.col("_row"), **options)
     passes = (
         spans.groupBy("row", "pass").agg(F.collect_list(F.struct("skip", "take")).alias("spans"))
         .groupBy("row").agg(F.collect_list("spans").alias("_passes"))
-        .join(rows.select("row", F.col("id").alias("_id"), F.col("size").alias("_size")), "row").drop("row")
+        .join(rows.select("row", F.col("size").alias("_size")), "row").withColumnRenamed("row", "_row")
     )
-    taken = docs.join(passes, docs[id_col].eqNullSafe(passes["_id"])).withColumn("_spans", F.explode("_passes"))
+    taken = numbered.join(passes, "_row").withColumn("_spans", F.explode("_passes"))
     return taken.withColumn(text_col, words_at(F.col(text_col), F.col("_size"), F.col("_spans"))).select(*docs.columns)

@@ -147,6 +147,18 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(empty, size).count() == 0
 
 
+def test_mix_of_rows_that_share_an_id(spark):
+    # Made-up texts: a third without an id, a third with the same one; every word tells its row.
+    texts = [" ".join(f"r{i}w{j}" for j in range(20 + 7 * (i % 9))) for i in range(90)] + [None]
+    rows = [((None, 5, i)[i % 3], t, "ab"[i % 2]) for i, t in enumerate(texts)]
+    table, size = spark.createDataFrame(rows, "doc_id long, text string, source string"), F.size(spaced_words(F.col("text")))
+    got = Counter(w for r in mixing.mixed_documents(table, size, block_words=16).collect() for w in r["text"].split())
+    assert max(got.values()) <= 2 and set(got) <= {w for t in texts if t for w in t.split()}
+    assert abs(sum(got.values()) - 1.5 * sum(len(t.split()) for t in texts if t)) <= 2
+    crowd = spark.range(60).select(F.col("id").alias("row"), F.lit(None).cast("long").alias("id"), F.lit(0).alias("source"), F.lit(3).alias("size"))
+    assert sorted(r["start"] for r in mixing._starts(crowd, per_chunk=10).collect()) == list(range(0, 180, 3))
+
+
 def test_targets_and_permutation():
     assert mixing.target_sizes([100, 10, 100], [3, 1, 2], 315) == pytest.approx([177, 20, 118])
     assert mixing.target_sizes([0, 5], [1, 1], 100) == [0, 10]
