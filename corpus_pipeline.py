@@ -30,13 +30,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of close fingerprints.
+    """One document of each group of close fingerprints: the first row with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together, and so do those without one.
+    Rows are told apart by a number, so copies go even if they share a doc_id or
+    have none. A row without a doc_id stays only if its whole group has none.
     """
-    found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = simhash.near_duplicates(numbered.select(key.alias("key"), "text"), id_col="key", shingle=4, max_bits=4)
+    first = found.where(F.col("key._row") == F.col("component._row")).select("key._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

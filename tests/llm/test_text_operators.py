@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfcast.llm import (
     components, cotraining, license_scan, mixing, packing, preferences, quality_rules, simhash, toxicity, url_rules, vector_search,
 )
@@ -117,6 +118,16 @@ def test_simhash_groups_equal_all_pairs(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_stays_of_each_group(spark):
+    # Made-up texts: copies that share an id, copies without one, and an id that two texts use.
+    one, two, three, four = (prose(i, 80) for i in range(4))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (3, three), (2, three), (3, four), (None, four)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert got.columns == table.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(1, one), (None, two), (2, three), (3, four)])
+
+
 def test_large_anchor_is_compared_in_slices(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SLICE_ROWS", 8)
     fps = [(1 << i) | (1 << j) for i in range(12) for j in range(i)] + [0xFFFF << 40]
