@@ -41,6 +41,10 @@ SURE = 20.0
 #: Runs without spaces that a task remembers the words of.
 KNOWN = 60_000
 DECORATION = "!*$|+("
+#: Different letters in a row that a word among spaced letters has at most.
+LONGEST = 24
+#: The cost of a word not being a common one, as one in a hundred is.
+RARE = math.log(100)
 
 
 def _class_table() -> np.ndarray:
@@ -69,34 +73,67 @@ def letter_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     return counts.reshape((CLASSES,) * 3)
 
 
+State, Path = tuple[int, int], tuple[float, str]
+
+
 class Restorer:
-    """Reads disguised words by the letter model."""
+    """Reads disguised words by the letter model, and parts spaced ones with the help of common words' costs."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, common: dict[str, float] | None = None):
+        self.common = common or {}
         pairs = counts.sum(axis=0, keepdims=True)
         smooth = (pairs + 0.5) / (pairs + 0.5).sum(axis=2, keepdims=True)
         self.cost = -np.log((counts + 2 * smooth) / (counts.sum(axis=2, keepdims=True) + 2))
         self.cost = self.cost.tolist()
 
+    def _letters(self, best: dict[State, Path], char: str, n: int) -> dict[State, Path]:
+        """The cheapest paths after ``n`` equal characters, by their last two letters."""
+        letters = READINGS.get(char, char)
+        lengths = (n,) if n == 1 or (n == 2 and char in LETTERS) else (1, 2)
+        reached: dict[State, Path] = {}
+        for (a, b), (cost, text) in best.items():
+            for letter in letters:
+                c = ord(letter) - 96
+                x, y, total = a, b, cost
+                for length in range(1, lengths[-1] + 1):
+                    total, x, y = total + self.cost[x][y][c], y, c
+                    if length in lengths and (total, text + letter * length) < reached.get((x, y), (math.inf, "")):
+                        reached[x, y] = (total, text + letter * length)
+        return reached
+
     def word(self, token: str) -> str:
         """The likeliest reading of one disguised word; equal costs go to the first in the alphabet."""
-        runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", re.sub(r"[ .\-_]", "", token))]
         best = {(0, 0): (0.0, "")}
-        for char, n in runs:
-            letters = READINGS.get(char, char)
-            lengths = (n,) if n == 1 or (n == 2 and char in LETTERS) else (1, 2)
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
-                for letter in letters:
-                    c = ord(letter) - 96
-                    x, y, total = a, b, cost
-                    for length in range(1, lengths[-1] + 1):
-                        total, x, y = total + self.cost[x][y][c], y, c
-                        if length in lengths and (total, text + letter * length) < reached.get((x, y), (math.inf, "")):
-                            reached[x, y] = (total, text + letter * length)
-            best = reached
+        for m in re.finditer(r"(.)\1*", token):
+            best = self._letters(best, m[0][0], len(m[0]))
         return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in best.items())[1]
 
+    def words(self, letters: str) -> list[str]:
+        """The likeliest words that a run of letters is made of.
+
+        A common word costs as its frequency says, another one what the letter model
+        says, with the gap after it, and RARE. Of equal letters a word takes one, two or all.
+        """
+        ends = [0] * len(letters)
+        for m in re.finditer(r"(.)\1*", letters):
+            ends[m.start() : m.end()] = [m.end()] * len(m[0])
+        best: list[tuple[float, int, str]] = [(0.0, 0, ""), *[(math.inf, 0, "")] * len(letters)]
+        for start in range(len(letters)):
+            at, paths = start, {(0, 0): (0.0, "")}
+            for _ in range(LONGEST):
+                if at == len(letters):
+                    break
+                for to in sorted({at + 1, min(at + 2, ends[at]), ends[at]}):
+                    reached = self._letters(paths, letters[at], to - at)
+                    cost, word = min((min(RARE + cost + self.cost[a][b][0], self.common.get(text, math.inf)), text) for (a, b), (cost, text) in reached.items())
+                    best[to] = min(best[to], (best[start][0] + cost, start, word))
+                at, paths = ends[at], reached
+        found, at = [], len(letters)
+        while at:
+            _, at, word = best[at]
+            found.append(word)
+        return found[::-1]
+
     def _read(self, match: re.Match) -> str:
         token = match[0].rstrip(DECORATION).lstrip(DECORATION.replace("$", ""))
         return self.word(token) if re.search("[a-z]", token) and DISGUISE.search(token) else match[0]
@@ -107,7 +144,7 @@ class Restorer:
 
     def spaced(self, text: str) -> list[str]:
         """The words whose letters stand apart."""
-        return [self.word(m[0]) for m in SPACED.finditer(text)]
+        return [w for m in SPACED.finditer(text) for w in self.words(m[0][::2])]
 
 
 def evidence_keys(word: str) -> list[str]:
@@ -117,15 +154,16 @@ def evidence_keys(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The letter model, log odds by word and word start, and the weights of a text's evidence."""
+    """The letter model, log odds by word and word start, costs of common words, and the weights of a text's evidence."""
 
     letters: np.ndarray
     odds: dict[str, float]
+    common: dict[str, float]
     final: Logistic | None = None
 
     def evidence(self, texts: pd.Series) -> np.ndarray:
         """Per text: its three strongest words, the sum of the ten strongest, how many of these are strong, and its length."""
-        restorer, rows = Restorer(self.letters), []
+        restorer, rows = Restorer(self.letters, self.common), []
         odds = lambda words: [(w, x) for w in words if (x := max(map(self.odds.get, evidence_keys(w), repeat(0.0)))) > 0]
         known: dict[str, list[tuple[str, float]]] = {}
         for text in texts:
@@ -155,7 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     Letters are counted over all texts. About three quarters of the labelled rows
     give the log odds of words, the rest weigh the evidence; each part is a sample
     of about ``most_rows`` by hash if it has more. The ``most_keys`` strongest words
-    are kept. Without toxic rows nothing counts as evidence.
+    are kept, and as many common ones to part spaced letters by. Without toxic rows nothing counts as evidence.
     """
     letters = letter_counts(docs, text_col)
     marked = (
@@ -184,13 +222,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
     term = lambda seen, share: F.when(seen > 0, seen * F.log(seen / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
     chance = 2 * (term(F.col("bad"), rate) + term(F.col("good"), 1 - rate))
-    table = (
+    seen = (
         counted.select("text", "toxic").mapInPandas(count, "word string, toxic int, n long")
-        .groupBy("word").agg(bad.alias("bad"), good.alias("good"))
-        .where(chance > SURE).withColumn("odds", odds).where("odds > 0.5")
+        .groupBy("word").agg(bad.alias("bad"), good.alias("good"), F.sum("n").alias("n"))
+        .withColumn("sure", chance > SURE).where("sure or n > 1").checkpoint()
+    )
+    table = (
+        seen.where("sure").withColumn("odds", odds).where("odds > 0.5")
         .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").limit(most_keys)
     )
-    model = ToxicityModel(letters, {r["word"]: r["odds"] for r in table.select("word", "odds").collect()})
+    whole = seen.where(~F.col("word").endswith("-"))
+    total = whole.agg(F.sum("n")).first()[0]
+    common = {r["word"]: math.log(total / r["n"]) for r in whole.orderBy(F.desc("n"), "word").limit(most_keys).select("word", "n").collect()}
+    model = ToxicityModel(letters, {r["word"]: r["odds"] for r in table.select("word", "odds").collect()}, common)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -198,7 +242,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     rows = weighed.select("text", "toxic").mapInPandas(weigh, "x array<double>, toxic int").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), 6)
-    return ToxicityModel(letters, model.odds, fit_logistic(x, rows["toxic"].to_numpy(), ridge=0.1))
+    return ToxicityModel(letters, model.odds, common, fit_logistic(x, rows["toxic"].to_numpy(), ridge=0.1))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

@@ -212,6 +212,19 @@ def test_toxicity_on_held_out_and_disguised_texts(spark, docs, empty):
     assert docs.select(toxicity.toxicity_score(nothing, F.col("text")).alias("s")).where("s between 0 and 1").count() == docs.count()
 
 
+def test_spaced_letters_are_parted_into_words(spark):
+    # Made-up sentences; every fifth has an insult.
+    calm = ("you are a friend of mine", "the air is cold and you said so", "a stone lies in the garden", "all books are in a box", "it is in class")
+    rows = [(i, f"{prose(i, 30)} {calm[i % 4]} {'you are an idiot' if i % 5 == 0 else calm[4]} {calm[i % 3]}", int(i % 5 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table, "doc_id", "text", "toxic")
+    read = toxicity.Restorer(model.letters, model.common).spaced
+    assert read("you are a i d i o t") == ["a", "idiot"] and read("y o u i d i o t") == ["you", "idiot"]
+    assert read("i-d-1-0-t") == ["idiot"] and read("a a i r") == ["a", "air"] and read("c l a s s") == ["class"]
+    texts = pd.Series([f"{prose(7, 30)} {x}" for x in ("you are a i d i o t", "y o u i d i o t", "a c l a s s")])
+    assert (model.final.probability(model.evidence(texts)) >= 0.5).tolist() == [True, True, False]
+
+
 def test_co_training_on_held_out_rows(spark, docs, empty):
     rows = [(i, prose(i, 80) if i % 3 else " ".join(f"{w}##" for w in prose(i, 80).split()), "en", f"s{i % 5}", int(i % 3 > 0)) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
