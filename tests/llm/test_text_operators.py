@@ -254,12 +254,22 @@ def test_preference_pairs(spark):
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"), (2, 0, None, None), (3, 0, "user", "alone"), (None, None, "user", "x")]
     rejected = [(1, 0, "user", "hi"), (1, 1, "assistant", "bad"), (1, 2, "user", "why"), (2, 0, None, None), (None, None, "user", "x")]
     a, b = (spark.createDataFrame(x, "conv_id long, turn long, role string, text string") for x in (chosen, rejected))
-    got = {r["conv_id"]: r for r in preferences.format_pairs(a, b).collect()}
-    assert set(got) == {1, 2, None}
-    one = got[1]
-    assert one["prompt"] == "<|user|>\nhi<|end|>\n" and one["chosen"] == "<|assistant|>\ngood<|end|>\n"
-    assert [one["rejected"][m["start"] :][: m["length"]] for m in one["rejected_mask"]] == ["bad<|end|>"]
-    assert got[2]["chosen"] == got[2]["rejected"] == "" and got[2]["shared_turns"] == 1
+    rows = sorted(preferences.format_pairs(a, b).collect(), key=lambda r: r["position"])
+    assert {r["conv_id"] for r in rows} == {1, 2, None}
+    whole = lambda i, part: "".join(r["text"] for r in rows if (r["conv_id"], r["part"]) == (i, part))
+    assert whole(1, "prompt") == "<|user|>\nhi<|end|>\n" and whole(1, "chosen") == "<|assistant|>\ngood<|end|>\n"
+    assert whole(1, "rejected") == "<|assistant|>\nbad<|end|>\n<|user|>\nwhy<|end|>\n"
+    masked = [r["text"][r["mask"]["start"] :][: r["mask"]["length"]] for r in rows if r["part"] == "rejected" and r["mask"]]
+    assert masked == ["bad<|end|>"]
+    assert whole(2, "chosen") == whole(2, "rejected") == "" and {r["shared_turns"] for r in rows if r["conv_id"] == 2} == {1}
     assert preferences.format_pairs(a, b.where("false")).count() == 0
 
 
+def test_preference_pairs_of_one_long_conversation(spark):
+    # Made-up turns without an id; the second table counts its turns by twos and differs from the 700th on.
+    turns = spark.range(1000).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"), F.concat(F.lit("t"), "id").alias("text"))
+    other = turns.withColumns({"turn": F.col("turn") * 2, "text": F.when(F.col("turn") < 700, F.col("text")).otherwise("no")})
+    got = preferences.format_pairs(turns, other).toPandas()
+    assert got["part"].value_counts().to_dict() == {"prompt": 700, "chosen": 300, "rejected": 300} and set(got["shared_turns"]) == {700}
+    assert got["text"].str.len().max() < 40
+    assert [x.split("\n")[1] for x in got[got["part"] != "rejected"].sort_values("position")["text"]] == [f"t{i}<|end|>" for i in range(1000)]
