@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import cotraining, license_scan, mixing, packing, quality_rules, simhash, toxicity, url_rules, vector_search
+from shelfcast.llm import (
+    clustering, cotraining, license_scan, mixing, packing, quality_rules, simhash, toxicity, url_rules, vector_search, warc, whitening,
+)
 from shelfcast.llm.text import small_batches, spaced_words
 from shelfcast.session import table_path
 
@@ -87,10 +89,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumns({"held_out": held_out, "kept": F.col("score") >= 0.5})
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record in the archives written from the pages table, in order of URL key and time."""
+    found = warc.capture_histories(_table(spark, data_dir, "pages"), least_bytes=1000)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "place")
+
+
+def fixed_point(vector: Column, scale: int) -> Column:
+    """``floor(scale * x)`` of every component, null for a null or non-finite one; sizes stop at 2**53."""
+    bound = F.lit(2**53)
+    scaled = lambda x: F.greatest(-bound, F.least(bound, F.floor(x.cast("double") * scale)))
+    return F.transform(vector, lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), scaled(x)))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, from 40 centroids and five rounds."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 256).alias("embedding"))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = clustering.cluster_vectors(vectors, order, k=40, rounds=5, width=64)
+    long = lambda name: F.col(name).try_cast("long").alias(name)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select(F.col("id").alias("vec_id"), "cluster", *map(long, ("distance", "cluster_inertia", "inertia")), digest)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen whitened components of every embedding, in a row each, with the vector's exact distance from the mean."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 64).alias("embedding"))
+    vectors = vectors.withColumn("embedding", F.transform("embedding", lambda x: x + 1_000_000))
+    rows, model, error = whitening.whiten(vectors, components=16)
+    n, middle, rest = F.lit(model.n).cast("long"), F.lit(model.middle).cast("array<long>"), F.lit([s % model.n for s in model.sums]).cast("array<long>")
+
+    def squares(kind: str) -> Column:
+        """The sum of (n * x - S)**2; the mean goes off first, so that no product is larger than the difference."""
+        parts = F.zip_with(F.zip_with("vector", middle, lambda x, m: (x - m).cast(kind) * n), rest, lambda x, r: x - r)
+        return F.aggregate(parts, F.lit(0).cast(kind), lambda total, x: total + x * x)
+
+    deviation = F.when(squares("double") < 9.2e18, squares("long"))
+    rows = rows.select(F.col("id").alias("vec_id"), n.alias("n"), deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.element_at(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at") + 1)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
-    vectors = _table(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256))).alias("embedding")
-    )
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 256).alias("embedding"))
     found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumnRenamed("id", "vec_id")
