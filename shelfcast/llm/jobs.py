@@ -134,4 +134,4 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 256).alias("embedding"))
     found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
-    return found.withColumnRenamed("id", "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").try_cast("long").alias("score"))

@@ -9,6 +9,8 @@ still belong to the result are scored in full.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,7 @@ class ImpactIndex:
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows.astype("float64")
+        self.reach = np.abs(self.rows).max(initial=0)
         self.order = np.argsort(rows, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(self.rows.T, self.order, axis=1)
         cuts = []
@@ -35,8 +38,12 @@ class ImpactIndex:
         self.low, self.high = self.values[self.dim, self.lo], self.values[self.dim, self.hi - 1]
 
     def search(self, query: np.ndarray, k: int, skip: np.ndarray) -> np.ndarray:
-        """Rows that hold the k best scores, ties with the last one included; rows in ``skip`` have none."""
+        """Rows that hold the k best scores, ties with the last one included; rows in ``skip`` have none.
+
+        Rows within rounding error of the k-th best are kept too.
+        """
         n = len(self.rows)
+        doubt = len(query) ** 2 * self.reach * np.abs(query).max(initial=0) * 2.0**-50
         ends = np.stack((query[self.dim] * self.low, query[self.dim] * self.high))
         floor = np.full(len(query), np.inf)
         np.minimum.at(floor, self.dim, ends.min(axis=0))
@@ -58,7 +65,7 @@ class ImpactIndex:
                 first = np.setdiff1d(np.argpartition(-score, k)[: k + 1], skip)
                 if len(first) >= k:
                     best = max(best, np.partition(self.rows[first] @ query, len(first) - k)[len(first) - k])
-            possible = possible[score[possible] + left.sum() >= best]
+            possible = possible[score[possible] + left.sum() >= best - doubt]
         return np.setdiff1d(possible, skip)
 
 
@@ -72,14 +79,16 @@ def _search_tile(k: int):
         out = []
         if len(queries) and len(rows):
             both = _matrix(pd.concat([queries["vector"], rows["vector"]]))
-            asked, ids = both[: len(queries)].astype("float64"), rows["id"].to_numpy()
-            index = ImpactIndex(both[len(queries) :])
+            if both.shape[1] * int(np.abs(both).max(initial=0)) ** 2 >= 2**63:
+                both = both.astype(object)
+            asked, held, ids = both[: len(queries)], both[len(queries) :], rows["id"].to_numpy()
+            index = ImpactIndex(held)
             for own, query in zip(queries["id"].to_numpy(), asked, strict=True):
-                found = index.search(query, k, np.flatnonzero(ids == own))
-                scores = index.rows[found] @ query
+                found = index.search(query.astype("float64"), k, np.flatnonzero(ids == own))
+                scores = held[found] @ query
                 top = np.lexsort((ids[found], -scores))[:k]
-                out.append(pd.DataFrame({"query_id": own, "id": ids[found][top], "score": scores[top].astype("int64")}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
+                out.append(pd.DataFrame({"query_id": own, "id": ids[found][top], "score": [Decimal(int(s)) for s in scores[top]]}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     return search
 
@@ -87,7 +96,7 @@ def _search_tile(k: int):
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each query's k best other rows: query_id, rank (from 1), id, score.
 
-    Vectors are arrays of whole numbers of less than 2**20; the score is their
+    Vectors are arrays of whole numbers of at most 2**53; the score is their exact
     inner product, and equal scores go to the smaller id. Components that a
     shorter vector lacks count as 0. Rows with a null id, vector or component take
     no part. Rows with the query's id are its own; repeated queries count once.
@@ -95,7 +104,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     """
     whole = F.col(vector_col).isNotNull() & ~F.exists(F.coalesce(vector_col, F.array()), lambda x: x.isNull())
     rows = vectors.where(whole & F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("int")).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("long")).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     tiles, groups = max(1, -(-n // TILE_ROWS)), max(1, -(-asking // TILE_QUERIES))
@@ -103,6 +112,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))
     asked = rows.where("asks").dropDuplicates(["id"]).select("id", "vector", part(groups).alias("group"), every(tiles).alias("tile"))
     held = rows.select("id", "vector", part(tiles).alias("tile"), every(groups).alias("group"))
-    found = asked.groupBy("tile", "group").cogroup(held.groupBy("tile", "group")).applyInPandas(_search_tile(k), "query_id long, id long, score long")
+    found = asked.groupBy("tile", "group").cogroup(held.groupBy("tile", "group")).applyInPandas(_search_tile(k), "query_id long, id long, score decimal(38,0)")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

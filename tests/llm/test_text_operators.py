@@ -239,12 +239,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(i, rng.integers(-90, 90, 16).tolist(), 1) for i in range(400)]
     rows += [(400 + i, rows[7][1], 1) for i in range(9)] + [(500, None, 1), (501, [1, None], 1), (None, rows[0][1], 1), (502, [], 1), (503, [5], 1)]
+    rows += [(520, [2_560_000_000, 1], 1), (521, [2_560_000_000, 2], 1), (522, [-(2**40), 2**40], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<long>, score int")
     got = vector_search.top_k(table, F.col("vec_id") % 20 == 0, k=5).collect()
     known = {i: np.array([*v, *[0] * (16 - len(v))]) for i, v, _ in rows if i is not None and v is not None and None not in v}
     expected = {
         (q, n + 1, *x) for q in known if q % 20 == 0
-        for n, x in enumerate(sorted(((i, int(v @ known[q])) for i, v in known.items() if i != q), key=lambda x: (-x[1], x[0]))[:5])
+        for n, x in enumerate(sorted(((i, int(v.astype(object) @ known[q])) for i, v in known.items() if i != q), key=lambda x: (-x[1], x[0]))[:5])
     }
     assert set(map(tuple, got)) == expected
     assert vector_search.top_k(table.where("false"), F.lit(True)).count() == 0
