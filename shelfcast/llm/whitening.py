@@ -14,13 +14,21 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Most rows of a block: 8 MB at 64 components.
 BLOCK_ROWS = 16_384
+#: A dense block as MLlib stores it, and its place in the matrix.
+DENSE = pa.struct([
+    ("type", pa.int8()), ("numRows", pa.int32()), ("numCols", pa.int32()), ("colPtrs", pa.list_(pa.int32())), ("rowIndices", pa.list_(pa.int32())),
+    ("values", pa.list_(pa.float64())), ("isTransposed", pa.bool_()),
+])
+PLACE = pa.struct([("i", pa.int64()), ("j", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,11 @@ def _blocks(rows: DataFrame, size: int, width: int, side: int = 1) -> BlockMatri
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, np.zeros((size, width))
-        done = lambda: pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([held.tobytes()])], ["block", "data"])
+
+        def done() -> pa.RecordBatch:
+            dense = {"type": 1, "numRows": size, "numCols": width, "colPtrs": None, "rowIndices": None, "values": held.ravel(), "isTransposed": True}
+            return pa.RecordBatch.from_arrays([pa.array([dict(zip("ij", divmod(at, side), strict=True))], PLACE), pa.array([dense], DENSE)], ["at", "block"])
+
         for batch in batches:
             row, values = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(-1, width)
             for block in np.unique(row // size).tolist():
@@ -73,14 +85,15 @@ def _blocks(rows: DataFrame, size: int, width: int, side: int = 1) -> BlockMatri
         if at is not None:
             yield done()
 
-    filled = rows.select("row", "vector").mapInArrow(fill, "block long, data binary").rdd
-    placed = filled.map(lambda r: (divmod(r.block, side), DenseMatrix(size, width, np.frombuffer(r.data), True)))
-    return BlockMatrix(placed, size, width)
+    kind = StructType().add("at", StructType().add("i", "long").add("j", "long")).add("block", MatrixUDT())
+    filled = rows.select("row", "vector").mapInArrow(fill, kind)
+    # The same call as in BlockMatrix's constructor, without a way through Python objects.
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", filled, size, width, 0, 0), size, width)
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
     """The transposed matrix times itself, with its rows dealt over as many tasks as it has partitions."""
-    flipped, parts = matrix.transpose(), matrix.blocks.getNumPartitions()
+    flipped, parts = matrix.transpose(), matrix._java_matrix_wrapper._java_model.blocks().getNumPartitions()
     product = flipped._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, parts)
     return BlockMatrix(product, flipped.rowsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
@@ -114,12 +127,16 @@ def _projected(rows: DataFrame, size: int, width: int, matrix: np.ndarray) -> Da
     )
     product = _blocks(rows, size, width, side).multiply(BlockMatrix(small, width, found))
 
-    def lines(block):
-        (down, across), values = block
-        first = (down * side + across) * size
-        return ((first + i, line) for i, line in enumerate(values.toArray().tolist()))
-
-    return spark.createDataFrame(product.blocks.flatMap(lines), "row long, whitened array<double>", verifySchema=False)
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                flat = np.asarray(values).reshape(found, -1).T.ravel()
+                each = pa.ListArray.from_arrays(pa.array(range(0, len(flat) + 1, found), pa.int32()), flat)
+                yield pa.RecordBatch.from_arrays([pa.array(range(first, first + len(each)), pa.int64()), each], ["row", "whitened"])
+
+    blocks = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("at", "block")
+    first = (F.col("at._1").cast("long") * side + F.col("at._2")) * size
+    return blocks.select(first.alias("first"), F.unwrap_udt("block")["values"].alias("values")).mapInArrow(lines, "row long, whitened array<double>")
 
 
 def whiten(vectors: DataFrame, components: int = 16, id_col: str = "vec_id", vector_col: str = "embedding") -> tuple[DataFrame, Whitening, float]:
