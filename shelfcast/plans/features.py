@@ -180,7 +180,7 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- feature table
 
-def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> DataFrame:
+def feature_table(clean: DataFrame, label_features: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """All 48 numeric features plus the categorical columns behind the indicators.
 
     One row per row_id with source, Y, fold_5 and fold_10. Row-level features
@@ -191,7 +191,8 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
     stats, label stats), (item, outlet) and (type, outlet). Target encodings
     join per column from one lookup of (value, fold) rows. The base is
     referenced a fixed number of times, so the plan does not grow with the
-    number of features.
+    number of features. Without ``label_features``, those that labels go into are
+    left out. ``also`` names cleaned columns to keep beside the features.
     """
     base = with_folds(_transforms(binning.quantile_bin(_codes(clean), "X6", "MRP_bin")))
     lab = (F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull()
@@ -201,16 +202,16 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
         F.coalesce(F.stddev_samp("X6"), F.when(F.count("X6") > 0, F.lit(0.0))).alias("_os"),
         F.count("X1").alias("Outlet_item_count"),
         F.avg("X4").alias("_ov"),
-    ] + ([] if leak_free_label_stats else [
+    ] + ([] if not label_features else [
         F.avg(y).alias("Out_Y_mean"), F.stddev_samp(y).alias("Out_Y_std"), F.median(y).alias("Out_Y_med"),
     ]))
-    itype = grouped.group_aggregate(base, ["X5"], [F.avg("X4").alias("_tv")] + ([] if leak_free_label_stats else [
+    itype = grouped.group_aggregate(base, ["X5"], [F.avg("X4").alias("_tv")] + ([] if not label_features else [
         F.avg(y).alias("Item_Y_mean"), F.stddev_samp(y).alias("Item_Y_std"),
     ]))
     item = grouped.group_aggregate(base, ["X1"], [
         F.avg("X6").alias("Item_MRP_mean"), F.stddev_samp("X6").alias("Item_MRP_std"),
         F.min("X6").alias("Item_MRP_min"), F.max("X6").alias("Item_MRP_max"),
-    ] + ([] if leak_free_label_stats else [
+    ] + ([] if not label_features else [
         F.avg(y).alias("ItemID_Y_mean"), F.stddev_samp(y).alias("ItemID_Y_std"), F.count(y).alias("ItemID_count"),
     ]))
     item_outlet = grouped.group_aggregate(base, ["X1", "X7"], [F.count("X6").alias("Item_Outlet_freq")])
@@ -224,10 +225,11 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
         .join(type_outlet, ["X5", "X7"], "left")
         .join(rank, ["X7", "X6"], "left")
     )
-    out = encoders.attach_oof_encodings(
-        out.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold",
-        stats_from=base.withColumn("fold", F.col("fold_5")),
-    ).drop("fold")
+    if label_features:
+        out = encoders.attach_oof_encodings(
+            out.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold",
+            stats_from=base.withColumn("fold", F.col("fold_5")),
+        ).drop("fold")
     x6 = F.col("X6")
     out = out.withColumns({
         "MRP_dev_outlet": x6 - F.col("_om"),
@@ -238,26 +240,20 @@ def feature_table(clean: DataFrame, leak_free_label_stats: bool = False) -> Data
         "Vis_Ratio": safe_ratio("X4", "_tv", spec.EPS),
         "MRP_dev_from_item_mean": x6 - F.col("Item_MRP_mean"),
     })
-    if leak_free_label_stats:
-        stats = label_stats.label_stats_oof(base.withColumn("fold", F.col("fold_10")), "fold").select(
-            spec.ID, *label_stats.LABEL_STAT_COLUMNS)
-        out = out.join(stats, spec.ID, "left")
-    else:
+    if label_features:
         out = out.withColumns({
             "ItemID_Y_std": F.coalesce(F.col("ItemID_Y_std"), F.lit(0.0)),
             "ItemID_count": F.coalesce(F.col("ItemID_count"), F.lit(0)).cast("bigint"),
         })
-    keep = [spec.ID, spec.SOURCE, spec.LABEL, "fold_5", "fold_10"] + spec.NUMERIC_FEATURES + [
-        c for c in spec.ONE_HOT if c not in spec.NUMERIC_FEATURES
-    ]
-    return out.select(*keep)
+    numeric = [c for c in spec.NUMERIC_FEATURES if label_features or c not in spec.LABEL_FEATURES]
+    keep = [spec.ID, spec.SOURCE, spec.LABEL, "fold_5", "fold_10", *numeric, *spec.ONE_HOT]
+    return out.select(*dict.fromkeys([*keep, *also]))
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                        leak_free_label_stats: bool = False) -> DataFrame:
+def write_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Builds the feature table from the landing tables, writes it and reads it back."""
     path = out_path or run_dir(spark, "feature_table")
-    feature_table(write_clean_rows(spark, data_dir), leak_free_label_stats).write.parquet(path)
+    feature_table(write_clean_rows(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

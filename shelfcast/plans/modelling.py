@@ -1,40 +1,46 @@
 """Modelling jobs: out-of-fold base models, tuning, the sweep, pseudo-labels and the full run.
 
-Features come from :func:`shelfcast.plans.features.write_feature_table`;
-the model input (sparse one-hot plus numeric vector) is written once per job
-and every fit reads it. It holds no feature that labels go into, so a held-out
-fold's labels cannot reach the model that predicts it. Presets are in
-:mod:`shelfcast.operators.models` and run as they are declared.
+All models learn from one written matrix (:mod:`shelfcast.operators.model_matrix`)
+that holds the label features anew for each fold left out, so a held-out fold's
+labels cannot reach the model that predicts it. Presets are in
+:mod:`shelfcast.operators.models`.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+import os
+from collections.abc import Sequence
 from dataclasses import replace
+from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.functions.columns import flag
-from shelfcast.operators import ensemble, metrics, ridge
+from shelfcast.functions.folds import fold_sql
+from shelfcast.operators import boosting, ensemble, metrics, ridge
 from shelfcast.operators import models as M
+from shelfcast.operators.model_matrix import category_levels, model_matrix
 from shelfcast.plans import diagnostics as PD
 from shelfcast.plans import predictions as PP
-from shelfcast.functions.folds import fold_sql
-from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, clean_columns
-from shelfcast.plans.features import with_folds, write_feature_table
-from shelfcast.session import run_dir
+from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, clean_columns, write_clean_rows
+from shelfcast.plans.features import feature_table, with_folds
+from shelfcast.plans.stages import StagedRun
+from shelfcast.session import run_dir, table_path
+
 
+def matrix(spark: SparkSession, data_dir: str, k: int = spec.MODEL_FOLDS) -> DataFrame:
+    """The model matrix of all current rows, for a split into ``k`` folds (5 or 10)."""
+    table = _written(spark, feature_table(write_clean_rows(spark, data_dir), label_features=False, also=("X1", "X10")), "model_features")
+    return model_matrix(table, category_levels(table), f"fold_{k}", k)
 
-def model_table(spark: SparkSession, data_dir: str, fold_col: str = "fold_10") -> DataFrame:
-    """Feature table -> model input, written once and read back (persisted)."""
-    ft = write_feature_table(spark, data_dir)
-    path = run_dir(spark, "model_input")
-    M.model_input(ft, fold_col=fold_col).write.parquet(path)
-    return spark.read.parquet(path).persist()
+
+def model_table(spark: SparkSession, data_dir: str, k: int = spec.MODEL_FOLDS) -> DataFrame:
+    """The model matrix, written once and read back (persisted)."""
+    return _written(spark, matrix(spark, data_dir, k), "model_matrix").persist()
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -74,93 +80,83 @@ def ridge_oof_predictions(spark: SparkSession, data_dir: str, alpha: float = 5.0
 
 # ------------------------------------------------------------ tree models
 
-def _oof_job(spark: SparkSession, data_dir: str, p: M.ModelPreset) -> DataFrame:
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averaged randomised trees, out of fold; other rows get the fold models' mean."""
     data = model_table(spark, data_dir)
     try:
-        return _written(spark, M.oof_predictions(data, p), p.name.lower())
+        return _written(spark, M.oof_predictions(data, M.FOREST), "forest")
     finally:
         data.unpersist()
 
 
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averaged randomised trees, out of fold; other rows get the fold models' mean."""
-    return _oof_job(spark, data_dir, M.FOREST)
-
+def boosted_predictions(spark: SparkSession, data_dir: str, rounds: int = 15) -> DataFrame:
+    """A model of each boosting family, out of fold, all grown together in ``rounds`` rounds."""
+    presets = [p for p in M.zoo(rounds) if p.kind == "boosting"]
+    return _written(spark, boosting.predictions(*M.boosted(model_table(spark, data_dir), presets)), "boosted")
 
-def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absolute-error boosting, out of fold; other rows get the fold models' mean."""
-    return _oof_job(spark, data_dir, M.BOOSTED)
 
+def stopped_boosting_predictions(spark: SparkSession, data_dir: str, rounds: int = 40, patience: int = 4) -> DataFrame:
+    """Boosting that ends once a fold kept for it hasn't had a lower error for ``patience`` rounds.
 
-def stopped_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosting that ends once a fold kept for validation gains less than a hundredth by further rounds."""
-    return _oof_job(spark, data_dir, M.BOOSTED_STOPPED)
+    Each model predicts with the trees of its best round. ``rounds`` tells how many those are, for
+    rows without a fold on average.
+    """
+    preset = replace(M.in_fewer_rounds(M.level_preset(42), rounds), name="XGB_stopped", step=0.5, patience=patience)
+    binned, models = M.boosted(model_table(spark, data_dir), [preset])
+    kept = F.lit([float(m.best_round) for m in models])
+    mean = F.lit(fmean(m.best_round for m in models))
+    found = boosting.predictions(binned, models).withColumn("rounds", F.coalesce(F.get(kept, F.col("fold")), mean))
+    return _written(spark, found, "stopped_boosting")
 
 
 # ------------------------------------------------------------------ sweep
 
-def _fold_store_path(root: str, model: str) -> str:
-    return f"{root}/model={model}"
-
-
-def sweep(spark: SparkSession, data: DataFrame, presets, store_root: str,
-          parallel_models: int = 3) -> DataFrame:
+def sweep(spark: SparkSession, data: DataFrame, presets: Sequence[M.ModelPreset], store_root: str) -> DataFrame:
     """Runs each preset out of fold and writes its predictions under ``store_root``.
 
-    Each fold model's predictions are written as soon as it is fitted (under
-    ``<store_root>_folds``); a model or fold model whose output is already
-    complete is not refitted, so a stopped sweep resumes where it stopped.
+    A model whose output is already complete is not refitted, nor is a fold model of
+    a ridge or forest (kept under ``<store_root>_folds``), so a stopped sweep resumes
+    where it stopped. Boosted models that are still missing grow together.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def run(p: M.ModelPreset) -> None:
-        path = _fold_store_path(store_root, p.name)
-        jp = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-        if jp.getFileSystem(conf).exists(jp):
-            return
-        parts = f"{store_root}_folds/model={p.name}"
-        M.oof_predictions(data, p, store_path=parts).write.mode("overwrite").parquet(path)
-
-    # Models are independent: a few are fitted side by side.
-    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
-        list(pool.map(run, presets))
-    return spark.read.parquet(*[_fold_store_path(store_root, p.name) for p in presets]).select(
-        spec.ID, spec.SOURCE, "fold", "model", "prediction"
-    )
+    path = lambda p: f"{store_root}/model={p.name}"
+    missing = [p for p in presets if not M._exists(spark, path(p) + "/_SUCCESS")]
+    for p in missing:
+        if p.kind != "boosting":
+            M.oof_predictions(data, p, store_path=f"{store_root}_folds/model={p.name}").write.mode("overwrite").parquet(path(p))
+    if trees := [p for p in missing if p.kind == "boosting"]:
+        binned, models = M.boosted(data, trees)
+        for p in trees:
+            boosting.predictions(binned, [m for m in models if m.preset == p]).write.mode("overwrite").parquet(path(p))
+    return spark.read.parquet(*map(path, presets)).select(spec.ID, spec.SOURCE, "fold", "model", "prediction")
 
 
-def sweep_metrics(preds: DataFrame, data: DataFrame) -> DataFrame:
-    scored = preds.where(F.col("source") == "train").join(
-        data.where(F.col("label").isNotNull()).select(spec.ID, "label"), spec.ID
-    )
-    return metrics.regression_metrics(scored, ["model"])
+def _labels(data: DataFrame) -> DataFrame:
+    return data.where("fold is not null").select(spec.ID, "label")
 
 
-def sweep_models(spark: SparkSession, data_dir: str, names=None,
-                 store_root: str | None = None) -> DataFrame:
-    """The whole zoo out of fold on shared folds, written to a prediction store with per-model metrics."""
-    presets = [p for p in M.zoo() if names is None or p.name in names]
-    data = model_table(spark, data_dir)
-    root = store_root or run_dir(spark, "prediction_store")
-    try:
-        preds = sweep(spark, data, presets, root)
-        sweep_metrics(preds, data).write.mode("overwrite").parquet(root + "_metrics")
-        return preds
-    finally:
-        data.unpersist()
+def sweep_models(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The zoo of base models out of fold on shared folds, written to a prediction store with per-model metrics."""
+    data, root = model_table(spark, data_dir), store_root or run_dir(spark, "prediction_store")
+    found = sweep(spark, data, M.zoo(), root)
+    metrics.regression_metrics(found.join(_labels(data), spec.ID), ["model"]).write.mode("overwrite").parquet(root + "_metrics")
+    data.unpersist()
+    return found
 
 
 # ------------------------------------------------------------------- tuning
 
-# Every name is a field of the preset, and every draw reaches the estimator.
+# Every name is a field of the preset.
 TUNING_SPACE = {
     "step": (0.1, 0.5, "log"),
+    "leaves": (8, 63, "int"),
     "depth": (3, 6, "int"),
-    "min_rows_per_leaf": (1, 50, "int"),
+    "min_rows_per_leaf": (10, 50, "int"),
     "row_fraction": (0.6, 1.0, "uniform"),
     "feature_fraction": (0.4, 0.8, "uniform"),
+    "l1": (0.01, 1.0, "log"),
+    "l2": (0.01, 5.0, "log"),
 }
+TRIAL_COLUMNS = ", ".join(f"{name} {'int' if kind == 'int' else 'double'}" for name, (_, _, kind) in TUNING_SPACE.items())
 
 
 def draw_trials(n: int, seed: int = spec.SEED) -> list[dict]:
@@ -174,137 +170,137 @@ def draw_trials(n: int, seed: int = spec.SEED) -> list[dict]:
     return [{name: draw[kind](lo, hi) for name, (lo, hi, kind) in TUNING_SPACE.items()} for _ in range(n)]
 
 
-def tuned_preset(trial: dict) -> M.ModelPreset:
-    return replace(M.BOOSTED, name="Boosted_tuned", **{name: trial[name] for name in TUNING_SPACE})
+def tuned_preset(trial: dict, rounds: int = 12) -> M.ModelPreset:
+    return M.ModelPreset("LGB_tuned", "boosting", rounds=rounds, **{name: trial[name] for name in TUNING_SPACE})
+
 
+def tune(data: DataFrame, trials: Sequence[dict], stages: Sequence[int] = (3, 3, 6), k: int = spec.ENCODING_FOLDS) -> DataFrame:
+    """Successive halving: after each stage of so many rounds, the better half of the trials goes on.
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 3, out_path: str | None = None) -> DataFrame:
-    """Seeded trials of the boosting preset scored by five-fold mean absolute error; the table is written."""
-    data = model_table(spark, data_dir, fold_col="fold_5")
+    Columns trial, the parameters, rounds, cv_mae and best. cv_mae is the mean over folds of
+    each fold's mean absolute error, by the models trained without it, after the
+    trial's last round. The best is the lowest among those that went through all
+    stages, the earliest on ties.
+    """
+    presets = [replace(tuned_preset(t), name=str(i)) for i, t in enumerate(trials)]
+    rows, models = boosting.start(M.binned_table(data), presets, k, watch_next=False)
+    width, going, score = M.feature_count(data), list(range(len(trials))), {}
+    for at, rounds in enumerate(stages):
+        if at:
+            going = sorted(going, key=lambda i: (score[i], i))[: -(-len(going) // 2)]
+        rows = boosting.boost(rows, [m for m in models if int(m.preset.name) in going], rounds, width)
+        score |= {i: fmean(m.errors[-1] for m in models if m.preset is presets[i]) for i in going}
+    rows.unpersist()
+    best = min(going, key=lambda i: (score[i], i))
+    done = {int(m.preset.name): len(m.trees) for m in models}
+    lines = [(i, *t.values(), done[i], float(score[i]), i == best) for i, t in enumerate(trials)]
+    return data.sparkSession.createDataFrame(lines, f"trial int, {TRIAL_COLUMNS}, rounds int, cv_mae double, best boolean")
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 12) -> DataFrame:
+    """Seeded trials of the boosting parameters, scored on five folds; the table is written."""
+    data = model_table(spark, data_dir, spec.ENCODING_FOLDS)
     try:
-        labelled = data.where(F.col("fold").isNotNull() & F.col("label").isNotNull())
-        rows = []
-        for number, trial in enumerate(draw_trials(trials)):
-            preds = M.oof_predictions(labelled, tuned_preset(trial), k=spec.ENCODING_FOLDS)
-            scored = preds.join(labelled.select(spec.ID, "label"), spec.ID)
-            rows.append((number, *trial.values(), float(metrics.cv_score(scored, ["model"], "fold").first().cv_mae)))
+        return _written(spark, tune(data, draw_trials(trials)), "tuning_trials")
     finally:
         data.unpersist()
-    best = min(rows, key=lambda r: (r[-1], r[0]))
-    types = ", ".join(f"{name} {'int' if kind == 'int' else 'double'}" for name, (_, _, kind) in TUNING_SPACE.items())
-    table = spark.createDataFrame([(*r, r is best) for r in rows], f"trial int, {types}, cv_mae double, best boolean")
-    path = out_path or run_dir(spark, "tuning_trials")
-    table.write.parquet(path)
-    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------ pseudo-labels
 
-def pseudo_label(data: DataFrame, base: DataFrame, seed: int, weight: float = 0.1,
-                 learner: M.ModelPreset = M.BOOSTED) -> DataFrame:
+PSEUDO_LEARNER = replace(M.in_fewer_rounds(M.strong_penalty_preset(5, 42), 12), patience=0)
+
+
+def pseudo_label(binned: DataFrame, width: int, base: DataFrame, seed: int, weight: float = 0.1,
+                 learner: M.ModelPreset = PSEUDO_LEARNER) -> DataFrame:
     """One round: fit on labelled rows plus test rows labelled with ``base``; mix ``weight`` of the new prediction.
 
-    ``base`` is (row_id, base). Returns (row_id, base, prediction).
+    ``binned`` is the binned model matrix, ``base`` is (row_id, base). Returns (row_id, base, prediction).
     """
-    p = replace(learner, seed=seed)
-    labelled = data.where(F.col("fold").isNotNull() & F.col("label").isNotNull()).select("features", "label")
-    test = data.where(F.col("source") == "test").join(base, spec.ID)
-    pseudo = test.select("features", F.col("base").alias("label"))
-    predict = M.fit_one(p, labelled.unionByName(pseudo))
-    new = predict(test).select(spec.ID, "base", F.col("prediction").alias("_new"))
-    return new.select(spec.ID, "base", (F.lit(1 - weight) * F.col("base") + F.lit(weight) * F.col("_new")).alias(
-        "prediction"))
+    test = binned.where(F.col("source") == "test").join(base, spec.ID)
+    rows = binned.where("fold is not null").unionByName(test.withColumn("label", F.col("base")).drop("base"))
+    model = boosting.fit_all(rows, replace(learner, seed=seed), spec.MODEL_FOLDS, width)
+    new = boosting.predictions(test.drop("base"), [model]).select(spec.ID, F.col("prediction").alias("_new"))
+    mixed = F.lit(1 - weight) * F.col("base") + F.lit(weight) * F.col("_new")
+    return base.join(new, spec.ID).select(spec.ID, "base", mixed.alias("prediction"))
 
 
-def refine_with_pseudo_labels(spark: SparkSession, data_dir: str, seeds=(42, 123)) -> DataFrame:
+def refine_with_pseudo_labels(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (42, 123)) -> DataFrame:
     """Two pseudo-label rounds starting from the plain average of the stored predictions.
 
     Each round's test predictions are written as a submission file.
     """
     data = model_table(spark, data_dir)
-    try:
-        base = PP.average_blend(spark, data_dir).where(F.col("source") == "test").select(
-            spec.ID, F.col("prediction").alias("base"))
-        outs = []
-        for r, seed in enumerate(seeds, start=1):
-            out = _written(spark, pseudo_label(data, base, seed), f"pseudo_round{r}")
-            PP.write_submission(spark, data_dir, predictions=out.select(spec.ID, "prediction"),
-                                name=f"submission_pseudo_r{r}")
-            outs.append(out.select(spec.ID, F.lit(r).alias("round"), "base", "prediction"))
-            base = out.select(spec.ID, F.col("prediction").alias("base"))
-        return outs[0].unionByName(outs[1]) if len(outs) > 1 else outs[0]
-    finally:
-        data.unpersist()
+    binned, width, outs = M.binned_table(data), M.feature_count(data), []
+    data.unpersist()
+    base = PP.average_blend(spark, data_dir).where(F.col("source") == "test").select(spec.ID, F.col("prediction").alias("base"))
+    for turn, seed in enumerate(seeds, start=1):
+        out = _written(spark, pseudo_label(binned, width, base, seed), f"pseudo_round{turn}")
+        PP.write_submission(spark, data_dir, predictions=out, name=f"submission_pseudo_r{turn}")
+        outs.append(out.select(spec.ID, F.lit(turn).alias("round"), "base", "prediction"))
+        base = out.select(spec.ID, F.col("prediction").alias("base"))
+    return outs[0].unionByName(outs[1])
 
 
 # ------------------------------------------------------------------ full run
 
-def run_models(spark: SparkSession, data_dir: str, tune_trials: int = 2, out_root: str | None = None) -> DataFrame:
-    """Raw files to submissions: features, tuning, sweep, stack, blend, pseudo-labels, ranking, diagnostics.
+def run_models(spark: SparkSession, data_dir: str, root: str, trials: int = 6, rounds: int = 12) -> DataFrame:
+    """Raw tables to submissions: features, tuning, sweep, stack, blend, pseudo-labels, ranking, diagnostics.
 
-    Returns the final ranking (model, rank, mae, rmse, r2, is_best) of the
-    base models, the stack, the blend and the plain average. Writes four
-    submissions (blend, pseudo-label rounds 1 and 2, stack) and the
-    diagnostic tables under ``out_root``.
+    Returns the ranking (model, rank, mae, rmse, r2, is_best) of the base models,
+    the stack, the blend and the plain average. Every stage's output stands in a folder
+    of its name under ``root``, the four submissions (stack, blend and both pseudo-label
+    rounds) as CSV. A repeated run on the same ``root`` goes on with the first
+    stage that isn't complete.
     """
-    root = out_root or run_dir(spark, "full_run")
-    data = model_table(spark, data_dir)
-    try:
-        presets = M.zoo()
-        if tune_trials:
-            trials = tune_boosted_trees(spark, data_dir, trials=tune_trials, out_path=f"{root}/tuning")
-            best = trials.where("best").first().asDict()
-            presets.append(tuned_preset(best))
-        store = sweep(spark, data, presets, f"{root}/predictions")
-        models = [p.name for p in presets]
-        labels = data.where(F.col("label").isNotNull() & F.col("fold").isNotNull()).select(spec.ID, "label")
+    tables = [table_path(data_dir, name) for name in ("train_rows", "test_rows", "submission_template")]
+    run = StagedRun(spark, root, tables, {"trials": trials, "rounds": rounds})
+    tuned = run.table("tuning", lambda: tune(matrix(spark, data_dir, spec.ENCODING_FOLDS).persist(), draw_trials(trials)))
+    best = tuned.where("best").first().asDict()
+    presets = [*M.zoo(rounds), tuned_preset(best, rounds)]
+    data = run.table("matrix", lambda: matrix(spark, data_dir))
+    labels, models = _labels(data), [p.name for p in presets]
+    store = run.table("predictions", lambda: sweep(spark, data, presets, f"{run.root}/models"))
+
+    def stacked() -> DataFrame:
         wide = ensemble.complete_rows(store, models).join(labels, spec.ID, "left")
-        wide = wide.where((F.col("source") != "train") | F.col("label").isNotNull())
-        stack = _written(spark, ensemble.stack_ridge(wide, models, spec.MODEL_FOLDS, 1.0), "full_run_stack")
-        all_preds = store.unionByName(stack)
-        models_all = models + ["Stack_Ridge"]
-        blend_rows = ensemble.complete_rows(all_preds.where(F.col("source") == "train"), models_all).join(
-            labels, spec.ID).cache()
-        w, blend_mae = ensemble.fit_blend(blend_rows, models_all)
-        blend_rows.unpersist()
-        weights = ensemble.weights_frame(spark, dict(zip(models_all, w)))
-        weights.write.parquet(f"{root}/blend_weights")
-        blend = ensemble.apply_blend(all_preds, weights)
-        average = ensemble.average_blend(all_preds)
-        test_blend = blend.where(F.col("source") == "test")
-        PP.write_submission(spark, data_dir, predictions=test_blend, out_path=f"{root}/submissions",
-                            name="submission_blend")
-        PP.write_submission(spark, data_dir, predictions=stack.where(F.col("source") == "test"),
-                            out_path=f"{root}/submissions", name="submission_stack")
-        base = test_blend.select(spec.ID, F.col("prediction").alias("base"))
-        for r, seed in enumerate((42, 123), start=1):
-            out = _written(spark, pseudo_label(data, base, seed), f"full_run_pseudo{r}")
-            PP.write_submission(spark, data_dir, predictions=out.select(spec.ID, "prediction"),
-                                out_path=f"{root}/submissions", name=f"submission_pseudo_r{r}")
-            base = out.select(spec.ID, F.col("prediction").alias("base"))
-        scored = all_preds.where(F.col("source") == "train").join(labels, spec.ID).select(
-            "model", "label", "prediction")
-        extra = [
-            blend.where(F.col("source") == "train").join(labels, spec.ID).select(
-                F.lit("Blend").alias("model"), "label", "prediction"),
-            average.where(F.col("source") == "train").join(labels, spec.ID).select(
-                F.lit("Average").alias("model"), "label", "prediction"),
-        ]
-        for e in extra:
-            scored = scored.unionByName(e)
-        board = metrics.regression_metrics(scored, ["model"])
-        from pyspark.sql import Window
-
+        return ensemble.stack_ridge(wide.where((F.col("source") != "train") | F.col("label").isNotNull()), models, spec.MODEL_FOLDS, 1.0)
+
+    stack = run.table("stack", stacked)
+    everything, members = store.unionByName(stack), [*models, "Stack_Ridge"]
+
+    def weighed() -> DataFrame:
+        rows = ensemble.complete_rows(everything.where(F.col("fold").isNotNull()), members).join(labels, spec.ID).cache()
+        weights, _ = ensemble.fit_blend(rows, members)
+        rows.unpersist()
+        return ensemble.weights_frame(spark, dict(zip(members, weights, strict=True)))
+
+    blend = run.table("blend", lambda: ensemble.apply_blend(everything, run.table("blend_weights", weighed)))
+    test = F.col("source") == "test"
+    binned, width = run.table("binned", lambda: M.binned_table(data)), M.feature_count(data)
+    first = run.table("pseudo_round1", lambda: pseudo_label(binned, width, blend.where(test).select(spec.ID, F.col("prediction").alias("base")), 42))
+    second = run.table("pseudo_round2", lambda: pseudo_label(binned, width, first.select(spec.ID, F.col("prediction").alias("base")), 123))
+    for name, found in (("stack", stack.where(test)), ("blend", blend.where(test)), ("pseudo_r1", first), ("pseudo_r2", second)):
+        run.folder(f"submission_{name}", lambda path, found=found: PP.write_submission(
+            spark, data_dir, predictions=found, out_path=os.path.dirname(path), name=os.path.basename(path)))
+
+    def ranked() -> DataFrame:
+        entries = everything.select(spec.ID, "model", "prediction")
+        for name, rows in (("Blend", blend), ("Average", ensemble.average_blend(everything))):
+            entries = entries.unionByName(rows.select(spec.ID, F.lit(name).alias("model"), "prediction"))
+        board = metrics.regression_metrics(entries.join(labels, spec.ID), ["model"])
         # One row per model: the ordered window runs over the small metrics table.
-        rank = F.row_number().over(Window.orderBy(F.col("mae").asc(), F.col("model").asc())).cast("int")
-        board = board.select("model", rank.alias("rank"), "mae", "rmse", "r2").withColumn(
-            "is_best", F.col("rank") == 1)
-        board.write.parquet(f"{root}/leaderboard")
-        for job in (PD.target_histogram, PD.target_box_stats, PD.feature_correlation_matrix, PD.price_target_density):
-            job(spark, data_dir).write.parquet(f"{root}/{job.__name__}")
-        return spark.read.parquet(f"{root}/leaderboard")
-    finally:
-        data.unpersist()
+        rank = F.row_number().over(Window.orderBy("mae", "model")).cast("int")
+        return board.select("model", rank.alias("rank"), "mae", "rmse", "r2").withColumn("is_best", F.col("rank") == 1)
+
+    for job in (PD.target_histogram, PD.target_box_stats, PD.feature_correlation_matrix, PD.price_target_density):
+        run.table(job.__name__, lambda job=job: job(spark, data_dir))
+    return run.table("ranking", ranked)
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run in a folder of its own."""
+    return run_models(spark, data_dir, run_dir(spark, "full_run"))
 
 
 # ------------------------------------------- the same results in DuckDB SQL, for tests

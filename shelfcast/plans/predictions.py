@@ -222,7 +222,7 @@ def ensemble_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None,
                      out_path: str | None = None, name: str = "submission_average") -> DataFrame:
-    """Fills the template with test predictions and writes a headered CSV (row_id, Y).
+    """Fills the template with test predictions and writes them by row_id as one headered CSV file (row_id, Y).
 
     ``predictions`` has (row_id, prediction); the plain average of the store by
     default. The job fails, writing nothing, when a template row has no
@@ -236,8 +236,9 @@ def write_submission(spark: SparkSession, data_dir: str, predictions: DataFrame
     if not filled.where(F.col("Y").isNull()).isEmpty():
         raise ValueError("a template row has no prediction; nothing was written")
     path = os.path.join(out_path or run_dir(spark, "submissions"), name)
-    filled.orderBy("row_id").write.option("header", True).csv(path)
-    return spark.read.schema("row_id long, Y double").option("header", True).csv(path)
+    # Whoever takes the submission expects one file, so one task writes it.
+    filled.repartition(1).sortWithinPartitions("row_id").write.option("header", True).csv(path)
+    return spark.read.schema("row_id long, Y double").option("header", True).csv(path).orderBy("row_id")
 
 
 def append_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:

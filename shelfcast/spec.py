@@ -52,6 +52,9 @@ NUMERIC_FEATURES = [
     "ItemID_Y_mean", "ItemID_Y_std", "ItemID_count",
 ]
 
+# Those of them that labels go into.
+LABEL_FEATURES = NUMERIC_FEATURES[NUMERIC_FEATURES.index("X7_bte"):]
+
 # Models of the prediction store, in the order the store lists them.
 STORED_MODELS = [
     "Ridge_a5", "ExtraTrees", "HistGBM", "XGB_s42", "XGB_s123",

@@ -60,7 +60,7 @@ def shifted_dir(spark, small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("preset", [
-    M.RIDGE, replace(M.FOREST, rounds=5, depth=6), replace(M.BOOSTED, rounds=5), replace(M.BOOSTED_STOPPED, rounds=8)
+    M.RIDGE, replace(M.FOREST, rounds=5, depth=6), M.in_fewer_rounds(M.level_preset(42), 5), replace(M.in_fewer_rounds(M.leaf_preset(42, 15), 8), patience=2)
 ], ids=lambda p: p.kind + str(p.rounds))
 def test_held_out_labels_reach_no_model_that_scores_them(spark, small_dir, shifted_dir, preset):
     before, after = (M.oof_predictions(PM.model_table(spark, d), preset, k=10).toPandas().set_index("row_id").sort_index() for d in (small_dir, shifted_dir))
@@ -70,20 +70,13 @@ def test_held_out_labels_reach_no_model_that_scores_them(spark, small_dir, shift
     assert before.index.is_unique and before.prediction.notna().all()
 
 
-def test_boosting_beats_the_median(spark, small_dir):
+def test_every_family_beats_half_the_median(spark, small_dir):
     got = PM.boosted_predictions(spark, small_dir).where("fold is not null").select("row_id", "prediction", "model")
     labels = write_clean_rows(spark, small_dir).where("Y is not null").select("row_id", F.col("Y").alias("label"))
     median = labels.agg(F.median("label")).first()[0]
     spread = labels.agg(F.avg(F.abs(F.col("label") - median))).first()[0]
-    assert metrics.regression_metrics(got.join(labels, "row_id")).first().mae < 0.5 * spread
-
-
-def test_tuned_parameters_reach_the_estimator():
-    first, second = (M.estimator(PM.tuned_preset(t)) for t in PM.draw_trials(2))
-    read = lambda e: (e.getStepSize(), e.getMaxDepth(), e.getMinInstancesPerNode(), e.getSubsamplingRate(), e.getFeatureSubsetStrategy())
-    *numbers, share = PM.draw_trials(1)[0].values()
-    assert read(first) == (*numbers, str(share))
-    assert read(first) != read(second)
+    found = metrics.regression_metrics(got.join(labels, "row_id")).collect()
+    assert len(found) == 4 and all(r.mae < 0.5 * spread and r.n == labels.count() for r in found)
 
 
 def test_ridge_oof_matches_sql(spark, odd_dir):
