@@ -89,7 +89,7 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         data.unpersist()
 
 
-def boosted_predictions(spark: SparkSession, data_dir: str, rounds: int = 15) -> DataFrame:
+def boosted_predictions(spark: SparkSession, data_dir: str, rounds: int = 12) -> DataFrame:
     """A model of each boosting family, out of fold, all grown together in ``rounds`` rounds."""
     presets = [p for p in M.zoo(rounds) if p.kind == "boosting"]
     return _written(spark, boosting.predictions(*M.boosted(model_table(spark, data_dir), presets)), "boosted")
@@ -101,7 +101,7 @@ def stopped_boosting_predictions(spark: SparkSession, data_dir: str, rounds: int
     Each model predicts with the trees of its best round. ``rounds`` tells how many those are, for
     rows without a fold on average.
     """
-    preset = replace(M.in_fewer_rounds(M.level_preset(42), rounds), name="XGB_stopped", step=0.5, patience=patience)
+    preset = replace(M.in_fewer_rounds(M.level_preset(42), rounds), name="XGB_stopped", patience=patience)
     binned, models = M.boosted(model_table(spark, data_dir), [preset])
     kept = F.lit([float(m.best_round) for m in models])
     mean = F.lit(fmean(m.best_round for m in models))
@@ -147,7 +147,7 @@ def sweep_models(spark: SparkSession, data_dir: str, store_root: str | None = No
 
 # Every name is a field of the preset.
 TUNING_SPACE = {
-    "step": (0.1, 0.5, "log"),
+    "step": (0.2, 1.0, "log"),
     "leaves": (8, 63, "int"),
     "depth": (3, 6, "int"),
     "min_rows_per_leaf": (10, 50, "int"),
