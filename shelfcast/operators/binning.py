@@ -1,6 +1,6 @@
 """Quantile bins and equal-width bins.
 
-Bin edges are computed by one global aggregate (a single row, a few doubles)
+Bin edges are computed first (a single row, a few doubles)
 and applied as constants, so the row-level data is never shuffled or joined
 for binning.
 """
@@ -10,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ranks import overall_quantiles
 
-def quantile_edges(df: DataFrame, col: str, q: int = 10, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """One row with ``edges``: the distinct quantiles at j/q, j = 0..q, ascending.
+
+def quantile_edges(df: DataFrame, col: str, q: int = 10, exact: bool = True, accuracy: int = 10000) -> list[float]:
+    """The distinct quantiles at j/q, j = 0..q, ascending; none for a column without values.
 
     Exact edges interpolate linearly at position p * (n - 1); approximate ones
     are values of the column within rank error n / accuracy.
     """
-    probs = F.array(*[F.lit(j / q) for j in range(q + 1)])
-    if exact:
-        agg = F.percentile(F.col(col), probs)
-    else:
-        agg = F.percentile_approx(F.col(col), probs, accuracy)
-    return df.agg(F.array_distinct(F.array_sort(agg)).alias("edges"))
+    probs = [j / q for j in range(q + 1)]
+    found = overall_quantiles(df, col, probs) if exact else df.agg(F.percentile_approx(col, probs, accuracy)).first()[0]
+    return sorted(set(found or []))
 
 
 def bin_by_edges(value: Column, edges: list[float] | None) -> Column:
@@ -44,12 +43,11 @@ def quantile_bin(
 ) -> DataFrame:
     """Equal-frequency bins of ``col`` with merged duplicate edges (see ``bin_by_edges``).
 
-    Like fitting a discretizer: one aggregate computes the q + 1 edges, which
+    Like fitting a discretizer: the q + 1 edges are computed first,
     reach the driver as a single row and enter the row expression as
     constants, so the rows are neither shuffled nor joined.
     """
-    edges = quantile_edges(df, col, q, exact, accuracy).first()["edges"]
-    return df.withColumn(out_col, bin_by_edges(F.col(col), list(edges) if edges is not None else None))
+    return df.withColumn(out_col, bin_by_edges(F.col(col), quantile_edges(df, col, q, exact, accuracy)))
 
 
 def axis_range(df: DataFrame, col: str, prefix: str) -> list[Column]:

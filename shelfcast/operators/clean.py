@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import spec
 from shelfcast.functions.columns import replace_exact
+from shelfcast.operators.ranks import few_rows, medians, overall_quantiles
 
 
 def union_tagged(train: DataFrame, test: DataFrame, tag: str = spec.SOURCE) -> DataFrame:
@@ -32,12 +33,6 @@ def normalize_labels(df: DataFrame, col: str, mapping: Mapping[str, str] = spec.
     return df.withColumn(col, replace_exact(col, mapping))
 
 
-def _median(col: str, exact: bool, accuracy: int):
-    if exact:
-        return F.median(col)
-    return F.percentile_approx(col, 0.5, accuracy)
-
-
 def impute_median(
     df: DataFrame,
     col: str,
@@ -52,19 +47,20 @@ def impute_median(
     values never change. ``exact=False`` uses ``percentile_approx`` (a value of
     the group within rank error 1/accuracy) for groups too large to sort.
     """
-    out = df
+    out, few = df, exact and few_rows(df)
     for i, keys in enumerate(levels):
         fill = f"_fill{i}"
         if keys:
             present = F.lit(True)
             for k in keys:
                 present = present & F.col(k).isNotNull()
-            stats = out.where(present).groupBy(*keys).agg(_median(col, exact, accuracy).alias(fill))
+            approximate = F.percentile_approx(col, 0.5, accuracy).alias(fill)
+            stats = medians(out, keys, col, fill, few) if exact else out.where(present).groupBy(*keys).agg(approximate)
             out = out.join(stats, list(keys), "left")
         else:
-            # The overall median is a scalar subquery: one value, no join.
-            overall = out.agg(_median(col, exact, accuracy).alias(fill)).scalar()
-            out = out.withColumn(col, F.coalesce(F.col(col), overall))
+            # One value, applied as a constant.
+            overall = (overall_quantiles(out, col, [0.5], few) or [None])[0] if exact else out.agg(F.percentile_approx(col, 0.5, accuracy)).first()[0]
+            out = out.withColumn(col, F.coalesce(F.col(col), F.lit(overall).cast("double")))
             continue
         out = out.withColumn(col, F.coalesce(F.col(col), F.col(fill))).drop(fill)
     return out

@@ -20,6 +20,7 @@ from shelfcast.operators import binning, encoders, grouped, label_stats
 from shelfcast.operators.features import category_codes as _codes
 from shelfcast.operators.features import category_keys
 from shelfcast.operators.features import price_transforms as _transforms
+from shelfcast.operators.ranks import medians
 from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, CURRENT_CTES_SQL, clean_columns, write_clean_rows
 from shelfcast.session import run_dir
 from shelfcast.sources import raw
@@ -203,7 +204,7 @@ def feature_table(clean: DataFrame, label_features: bool = True, also: Sequence[
         F.count("X1").alias("Outlet_item_count"),
         F.avg("X4").alias("_ov"),
     ] + ([] if not label_features else [
-        F.avg(y).alias("Out_Y_mean"), F.stddev_samp(y).alias("Out_Y_std"), F.median(y).alias("Out_Y_med"),
+        F.avg(y).alias("Out_Y_mean"), F.stddev_samp(y).alias("Out_Y_std"),
     ]))
     itype = grouped.group_aggregate(base, ["X5"], [F.avg("X4").alias("_tv")] + ([] if not label_features else [
         F.avg(y).alias("Item_Y_mean"), F.stddev_samp(y).alias("Item_Y_std"),
@@ -226,6 +227,7 @@ def feature_table(clean: DataFrame, label_features: bool = True, also: Sequence[
         .join(rank, ["X7", "X6"], "left")
     )
     if label_features:
+        out = out.join(medians(base.where(lab), ["X7"], spec.LABEL, "Out_Y_med"), "X7", "left")
         out = encoders.attach_oof_encodings(
             out.withColumn("fold", F.col("fold_5")), spec.TARGET_ENCODED, "fold",
             stats_from=base.withColumn("fold", F.col("fold_5")),
