@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import spec
@@ -42,6 +42,28 @@ def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return names.join(counts, "column", "left").fillna(0, subset=["levels"])
 
 
+def level_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, position): a place for every non-NULL value of each column but its first, counted from 0 over all columns.
+
+    Kept beside a model, it gives any later row the same indicators.
+    """
+    vals = long_values(df, cols, keep=()).where(F.col("value").isNotNull()).distinct()
+    turn = vals.withColumn("_turn", F.row_number().over(Window.partitionBy("column").orderBy("value")) - 2)
+    sizes = {r["column"]: r["n"] for r in turn.groupBy("column").agg((F.count(F.lit(1)) - 1).alias("n")).collect()}
+    firsts = F.create_map(*[F.lit(x) for i, c in enumerate(cols) for x in (c, sum(sizes.get(b, 0) for b in cols[:i]))])
+    return turn.where("_turn >= 0").select("column", "value", (F.element_at(firsts, F.col("column")) + F.col("_turn")).cast("int").alias("position"))
+
+
+def indicator_positions(df: DataFrame, dictionary: DataFrame, cols: Sequence[str], name: str = "indicators") -> DataFrame:
+    """Adds the sorted positions of the row's values: its indicators that are 1. A value that the dictionary lacks has none."""
+    out = df
+    for c in cols:
+        own = dictionary.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("position").alias(f"_at_{c}"))
+        out = out.join(own, out[c].cast("string") == own["_value"], "left").drop("_value")
+    ones = F.array_compact(F.array(*(f"_at_{c}" for c in cols)))
+    return out.withColumn(name, ones).drop(*(f"_at_{c}" for c in cols))
+
+
 def target_encoding_table(
     labelled: DataFrame, cols: Sequence[str], target: str = spec.LABEL, m: float = spec.SMOOTHING
 ) -> DataFrame:

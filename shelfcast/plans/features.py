@@ -18,7 +18,7 @@ from shelfcast.functions.columns import safe_ratio
 from shelfcast.functions.folds import fold_of, fold_sql
 from shelfcast.operators import binning, encoders, grouped, label_stats
 from shelfcast.operators.features import category_codes as _codes
-from shelfcast.operators.features import category_keys
+from shelfcast.operators.features import align_columns, category_keys
 from shelfcast.operators.features import price_transforms as _transforms
 from shelfcast.operators.ranks import medians
 from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, CURRENT_CTES_SQL, clean_columns, write_clean_rows
@@ -253,9 +253,16 @@ def feature_table(clean: DataFrame, label_features: bool = True, also: Sequence[
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Builds the feature table from the landing tables, writes it and reads it back."""
+    """Builds the feature table from the landing tables, writes it and reads it back.
+
+    ``indicators`` lists the positions of a row's values in the dictionary of
+    levels, which stands beside the table, in ``<path>_levels``.
+    """
     path = out_path or run_dir(spark, "feature_table")
-    feature_table(write_clean_rows(spark, data_dir)).write.parquet(path)
+    clean = write_clean_rows(spark, data_dir)
+    encoders.level_dictionary(category_keys(clean), spec.ONE_HOT).write.parquet(f"{path}_levels")
+    table = encoders.indicator_positions(feature_table(clean), spark.read.parquet(f"{path}_levels"), spec.ONE_HOT)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -265,18 +272,16 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training inputs with labels and test inputs without, identifier columns dropped.
+    """Training inputs with labels and test inputs without: numbers and indicators, no text.
 
-    Returned as one table with a ``split`` column ('train' or 'test'); test rows
-    carry a NULL label and the training column order.
+    Returned as one table with a ``split`` column ('train' or 'test') and the same
+    columns in the same order on both sides; test rows carry a NULL label. Training
+    rows without a label are on neither side.
     """
-    ft = build_feature_table(spark, data_dir)
-    cols = [c for c in ft.columns if c not in spec.DROPPED_FOR_MODEL + [spec.LABEL, "fold_5", "fold_10"]]
-    train = ft.where((F.col(spec.SOURCE) == "train") & F.col(spec.LABEL).isNotNull())
-    test = ft.where(F.col(spec.SOURCE) == "test")
-    return train.select(F.lit("train").alias("split"), *cols, spec.LABEL).unionByName(
-        test.select(F.lit("test").alias("split"), *cols, F.lit(None).cast("double").alias(spec.LABEL))
-    )
+    test = F.col(spec.SOURCE) == "test"
+    rows = build_feature_table(spark, data_dir).where(test | F.col(spec.LABEL).isNotNull())
+    rows = rows.withColumns({"split": F.when(test, "test").otherwise("train"), spec.LABEL: F.when(~test, F.col(spec.LABEL))})
+    return align_columns(rows, ["split", spec.ID, *spec.NUMERIC_FEATURES, "indicators", spec.LABEL])
 
 
 # ------------------------------------------- the same results in DuckDB SQL, for tests
