@@ -35,11 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number, so copies go even if they share a doc_id or
     have none. A row without a doc_id stays only if its whole group has none.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    found = simhash.near_duplicates(numbered.select(key.alias("key"), "text"), id_col="key", shingle=4, max_bits=4)
-    first = found.where(F.col("key._row") == F.col("component._row")).select("key._row")
-    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    found = simhash.near_duplicates(numbered.select(key.alias("key"), "doc.text"), id_col="key", shingle=4, max_bits=4)
+    first = found.where(F.col("key.row") == F.col("component.row")).select("key.row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -199,12 +199,11 @@ def mixed_documents(docs: DataFrame, size: Column, text_col: str = "text", **opt
     ``options`` are those of ``mix``. Rows that share an id, or have none, each get
     their own spans: the documents are written once with a number per row.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    spans, rows = mix(numbered, size, row=F.col("_row"), **options)
-    passes = (
-        spans.groupBy("row", "pass").agg(F.collect_list(F.struct("skip", "take")).alias("spans"))
-        .groupBy("row").agg(F.collect_list("spans").alias("_passes"))
-        .join(rows.select("row", F.col("size").alias("_size")), "row").withColumnRenamed("row", "_row")
-    )
-    taken = numbered.join(passes, "_row").withColumn("_spans", F.explode("_passes"))
-    return taken.withColumn(text_col, words_at(F.col(text_col), F.col("_size"), F.col("_spans"))).select(*docs.columns)
+    keys = [options.get("id_col", "doc_id"), options.get("source_col", "source")]
+    # In a struct, the documents' columns keep clear of those that are added.
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), size.cast("long").alias("size"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    spans, _ = mix(numbered.select("row", F.col("size").alias("words"), *(F.col("doc")[k].alias(k) for k in keys)), F.col("words"), row=F.col("row"), **options)
+    passes = spans.groupBy("row", "pass").agg(F.collect_list(F.struct("skip", "take")).alias("spans")).groupBy("row").agg(F.collect_list("spans").alias("passes"))
+    taken = numbered.join(passes, "row").withColumn("spans", F.explode("passes"))
+    text = words_at(F.col("doc")[text_col], F.col("size"), F.col("spans"))
+    return taken.select(*((text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))

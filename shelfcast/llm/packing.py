@@ -9,6 +9,7 @@ and a task never holds more than a set number of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,51 +23,63 @@ ITEMS = 50_000
 BIN = "size int, items array<bigint>, offsets array<int>"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, from a tokenizer that never joins text across white space.
+#: Characters that a tokenizer gets at a time.
+CHARACTERS = 100_000
 
-    The chunks between spaces are encoded once each and looked up after that.
-    """
 
-    KNOWN = 100_000
+def sections(text: str) -> Iterator[str]:
+    """The text cut at single spaces, which have no tokens of their own, into parts of about ``CHARACTERS`` each."""
+    start = 0
+    while len(text) - start > CHARACTERS and (cut := text.find(" ", start + CHARACTERS)) >= 0:
+        yield text[start:cut]
+        start = cut + 1
+    yield text[start:]
 
-    def __init__(self, definition: str):
-        self.model, self.ids = Tokenizer.from_str(definition), {}
 
-    def encode(self, text: str) -> np.ndarray:
-        chunks = text.replace("\n", " ").split(" ")
-        new = list({c for c in chunks if c not in self.ids})
-        if len(self.ids) + len(new) > self.KNOWN:
-            self.ids, new = {}, list(set(chunks))
-        for chunk, got in zip(new, self.model.encode_batch(new, add_special_tokens=False), strict=True):
-            self.ids[chunk] = np.array(got.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, chunks)), "<u4")
+def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """Each text's token ids, from a tokenizer that never joins text across white space."""
+    held, size, done = [], 0, {}
+    parts = [(at, part) for at, text in enumerate(texts) for part in sections(text)]
+    for n, (at, part) in enumerate(parts, start=1):
+        held.append((at, part))
+        size += len(part)
+        if size >= CHARACTERS or n == len(parts):
+            for (own, _), got in zip(held, tokenizer.encode_batch_fast([p for _, p in held], add_special_tokens=False), strict=True):
+                done.setdefault(own, []).append(np.array(got.ids, "<u4"))
+            # The last text may have more parts to come.
+            for own in [x for x in done if x < at or n == len(parts)]:
+                yield np.concatenate(done.pop(own))
+            held, size = [], 0
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns id, piece, start, length and ids (little-endian 32-bit token ids).
+def token_pieces(
+    docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True
+) -> DataFrame:
+    """Columns id, piece, start, length, ids_crc32 and ids (little-endian 32-bit token ids; null without ``keep_ids``).
 
     Each text ends with ``end_id``, so null and empty texts have that one token. A
     document longer than ``capacity`` is cut into full pieces and a last one.
     ``definition`` is the tokenizer's JSON text, sent to the executors.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(shared.value), np.array([end_id], "<u4")
+        tokenizer, end = Tokenizer.from_str(shared.value), np.array([end_id], "<u4")
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part, out = batch.slice(lo, 256), []
-                for key, text in zip(range(part.num_rows), part.column(1).to_pylist(), strict=True):
-                    ids = np.concatenate((tokenizer.encode(text or ""), end))
-                    out += [(key, i // capacity, i, min(capacity, len(ids) - i), ids[i : i + capacity].tobytes()) for i in range(0, len(ids), capacity)]
+                for key, ids in enumerate(encoded(tokenizer, [text or "" for text in part.column(1).to_pylist()])):
+                    ids = np.concatenate((ids, end))
+                    for i in range(0, len(ids), capacity):
+                        own = ids[i : i + capacity].tobytes()
+                        out.append((key, i // capacity, i, len(own) // 4, crc32(own), own if keep_ids else None))
                 key, *columns = zip(*out, strict=True)
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 arrays = [part.column(0).take(pa.array(key)), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.select(id_col).dtypes[0][1]
-    return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, f"id {kind}, piece int, start long, length long, ids binary")
+    return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, f"id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -116,9 +129,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, nearly_full: float
 
     Lengths are from 1 to ``capacity``. Sequences have no gaps. Rounds end when
     one task holds all that is left, or when a round no longer saves a hundredth
-    of it: then too few pieces are small enough to fill the rest.
+    of it: then too few pieces are small enough to fill the rest. Pieces are dealt by
+    a hash of their number first, so that long and short ones meet however they lie.
     """
-    bins = pieces.select(F.col("length").cast("int").alias("size"), F.array(F.col("item").cast("long")).alias("items"), F.array(F.lit(0)).alias("offsets"))
+    tasks = max(1, -(-pieces.count() // ITEMS))
+    bins = pieces.repartition(tasks, F.xxhash64("item")).select(F.col("length").cast("int").alias("size"), F.array(F.col("item").cast("long")).alias("items"), F.array(F.lit(0)).alias("offsets"))
     done, left = [], None
     while True:
         packed = bins.mapInPandas(_pack(capacity), BIN).checkpoint()
@@ -143,8 +158,8 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, id_co
     Repeated ids are documents of their own. The checksum is of the piece's ids as
     little-endian 32-bit numbers.
     """
-    pieces = token_pieces(docs, definition, capacity, id_col=id_col, text_col=text_col)
-    pieces = pieces.withColumns({"ids_crc32": F.crc32("ids"), "item": F.monotonically_increasing_id()}).drop("ids").checkpoint()
+    pieces = token_pieces(docs, definition, capacity, id_col=id_col, text_col=text_col, keep_ids=False)
+    pieces = pieces.drop("ids").withColumn("item", F.monotonically_increasing_id()).checkpoint()
     placed = pieces.join(assign_sequences(pieces, capacity), "item")
     return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

@@ -94,6 +94,7 @@ def _counts(text: Column) -> Column:
             once(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
+            F.regexp_count(text, F.lit(r"[\p{L}&&\P{IsLatin}]+")).alias("n_other_script"),
             F.regexp_count(text, F.lit(r"\b\p{Lu}{2,}\b")).alias("n_shouted"),
         )
 
@@ -109,7 +110,8 @@ def _measures(c: Column) -> Column:
         (100 * c["n_repeat_words"] / words).alias("repeat_percent"),
         (c["word_chars"] / words).alias("mean_word_chars"),
         (c["n_symbols"] / words).alias("symbols_per_word"),
-        (c["n_stop_words"] / words).alias("stop_word_share"),
+        # The stop words are those of languages in Latin script.
+        F.when(2 * c["n_other_script"] <= words, c["n_stop_words"] / words).alias("stop_word_share"),
         (c["n_shouted"] / words).alias("shouted_share"),
         (c["lines"]["dup"] / F.nullif(c["lines"]["all"], F.lit(0))).alias("dup_line_share"),
     )

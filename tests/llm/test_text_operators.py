@@ -86,6 +86,22 @@ def test_license_join_equals_all_pairs():
     assert {(m[0], m[1]) for m in join.matches(words)} == expected
 
 
+def test_short_and_long_pieces_meet_however_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS", 100)
+    # Every long piece lies before every short one, and the two fill a sequence together.
+    pieces = spark.range(800).repartitionByRange(8, "id").select(F.col("id").alias("item"), F.when(F.col("id") < 400, 1400).otherwise(648).alias("length"))
+    placed = packing.assign_sequences(pieces.checkpoint(), 2048)
+    assert placed.select("sequence_id").distinct().count() <= 440 and placed.count() == 800
+
+
+@pytest.mark.skipif(not TOKENIZER, reason="TOKENIZER_DIR is not set")
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(packing, "CHARACTERS", 50)
+    tokenizer = Tokenizer.from_str(word_tokenizer())
+    texts = ["", " ", prose(1, 90), "a" * 300, "x  y \n" * 40, prose(2, 3) + "  ", "é" * 60 + " b", ""]
+    assert [ids.tolist() for ids in packing.encoded(tokenizer, texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.skipif(not TOKENIZER, reason="TOKENIZER_DIR is not set")
 def test_packing_round_trip(docs, empty):
     definition = word_tokenizer()
@@ -196,6 +212,15 @@ def test_quality_rules_equal_plain_counts(docs, empty):
     assert quality_rules.keep_good(docs).columns == docs.columns
 
 
+def test_texts_in_other_scripts_need_no_latin_stop_words(spark):
+    # Made-up sentences of ordinary words.
+    russian = "Вчера вечером мы долго гуляли по старому парку и говорили о книгах, которые недавно прочитали, а потом зашли в маленькое кафе у реки и выпили горячего чая"
+    greek = "Το πρωί πήγαμε στην αγορά για φρέσκα φρούτα και λαχανικά, μετά περπατήσαμε δίπλα στη θάλασσα και το βράδυ μαγειρέψαμε μαζί ένα απλό αλλά νόστιμο φαγητό"
+    rows = [(1, russian), (2, greek), (3, " ".join(f"blork{i}x" for i in range(30)))]
+    got = quality_rules.quality_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["failed_rules"] for r in got} == {1: [], 2: [], 3: ["stop_word_share"]}
+
+
 def test_toxicity_on_held_out_and_disguised_texts(spark, docs, empty):
     # Invented insults stand in for abusive words.
     bad = ("grobnik", "zulpert", "morvank")
