@@ -60,7 +60,8 @@ def test_saved_lookups_clean_like_the_cleaning_stage(spark, odd_dir):
     assert len(got) == len(expected)
     for r in got:
         same = expected[r["row_id"]]
-        assert (r["X3"], r["X9"]) == (same["X3"], same["X9"]) and [r["X2"], r["X4"]] == pytest.approx([same["X2"], same["X4"]], rel=1e-12)
+        assert (r["X3"], r["X9"]) == (same["X3"], same["X9"])
+        assert all(r[c] == same[c] or r[c] == pytest.approx(same[c], rel=1e-12) for c in ("X2", "X4"))
 
 
 def test_saved_model_is_the_ridge_and_scores_rows_alone(spark, odd_dir):
