@@ -8,6 +8,7 @@ and a task never holds more than a set number of them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -65,6 +66,8 @@ def token_pieces(
     kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark's tasks use all cores already; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, end = Tokenizer.from_str(shared.value), np.array([end_id], "<u4")
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
