@@ -4,13 +4,14 @@ Texts are cut into overlapping blocks of words. A block matches a template if it
 holds at least the threshold's share of the template's distinct words. Blocks
 and templates meet only on each template's rarest words, as counted over the
 whole corpus: a match must hold one of them (prefix filter), must be large
-enough (length filter), and the template must have enough words left from the
-shared one on (position filter). What remains is compared in full.
+enough (length filter), and from the rarest shared word on, both must have enough
+words left in the order of rarity (position filter). What remains is compared in full.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -85,9 +86,11 @@ class BlockJoin:
     def __init__(self, templates: Iterable[Template], counts: dict[bytes, int], stride: int):
         self.stride = stride
         self.rare: dict[bytes, list[tuple[Template, frozenset, int]]] = defaultdict(list)
-        longest = 1
+        templates, longest = list(templates), 1
+        order = sorted({w for t in templates for w in t.words}, key=lambda w: (counts.get(w, 0), w))
+        self.rank = {w: i for i, w in enumerate(order)}
         for t in templates:
-            ranked = sorted(set(t.words), key=lambda w: (counts.get(w, 0), w))
+            ranked = sorted(set(t.words), key=self.rank.__getitem__)
             longest = max(longest, len(t.words))
             for at, word in enumerate(ranked[: len(ranked) - t.needed + 1]):
                 self.rare[word].append((t, frozenset(ranked), at))
@@ -96,18 +99,22 @@ class BlockJoin:
     def matches(self, words: list[bytes]) -> Iterator[tuple]:
         if self.rare.keys().isdisjoint(words):
             return
-        spots: dict[int, list[bytes]] = defaultdict(list)
+        spots: dict[int, set[bytes]] = defaultdict(set)
         for i, word in enumerate(words):
             if word in self.rare:
                 for block in range(max(0, -(-(i - self.reach + 1) // self.stride)), i // self.stride + 1):
-                    spots[block].append(word)
+                    spots[block].add(word)
         for block, shared in sorted(spots.items()):
             start = block * self.stride
             held, met = set(words[start : start + self.reach]), set()
-            for t, wanted, at in (x for word in dict.fromkeys(shared) for x in self.rare[word]):
-                if t in met or len(held) < t.needed or len(wanted) - at < t.needed:
+            ranks = sorted(self.rank[w] for w in held if w in self.rank)
+            # The first word that brings a template up is the rarest one that it shares with the block.
+            for word, (t, wanted, at) in ((w, x) for w in sorted(shared, key=self.rank.__getitem__) for x in self.rare[w]):
+                if t in met:
                     continue
                 met.add(t)
+                if len(held) < t.needed or min(len(wanted) - at, len(ranks) - bisect_left(ranks, self.rank[word])) < t.needed:
+                    continue
                 if (n := len(wanted & held)) >= t.needed:
                     places = list(self._places(words, t.words, start)) if t.phrase else None
                     if places is None or places:

@@ -10,6 +10,7 @@ join by source and block number.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -19,10 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: numpy draws a hypergeometric count from fewer slots than this. Above it a
-#: shard's random deviation is below 0.01 % and halves are split in proportion.
-_EXACT_DRAWS = 10**9
-
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = 2.0) -> list[float]:
     """The total dealt by weight, no share above ``most`` times its source's size.
@@ -61,11 +58,21 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def _draw(slots: np.ndarray, take: int, rng: np.random.Generator) -> np.ndarray:
-    """How many of ``take`` slots fall to each source: a multinomial draw that keeps the sources' totals."""
-    if slots.sum() < _EXACT_DRAWS:
-        return rng.multivariate_hypergeometric(slots, take, method="marginals")
-    ends = np.round(np.cumsum(slots) * (take / slots.sum())).astype("int64")
-    return np.minimum(np.diff(ends, prepend=0), slots)
+    """How many of ``take`` slots fall to each source: a multinomial draw that keeps the sources' totals.
+
+    Source by source, the count is a normal variable with the mean and the variance
+    of a draw without replacement, rounded and kept within what slots are left. This
+    holds for any number of slots.
+    """
+    counts, left, take = np.zeros_like(slots), int(slots.sum()), int(take)
+    for i, n in enumerate(map(int, slots)):
+        others = left - n
+        if left:
+            share = n / left
+            spread = math.sqrt(take * share * (others / left) * ((left - take) / max(1, left - 1)))
+            counts[i] = min(max(round(rng.normal(take * share, spread)), take - others, 0), n, take)
+        left, take = others, take - int(counts[i])
+    return counts
 
 
 def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

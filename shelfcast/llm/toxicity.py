@@ -40,9 +40,13 @@ WORDS = re.compile(r"[^\W\d_]+")
 SURE = 20.0
 #: Runs without spaces that a task remembers the words of.
 KNOWN = 60_000
+#: Words and word starts that a task adds up before it passes them on.
+KEYS = 300_000
 DECORATION = "!*$|+("
-#: Different letters in a row that a word among spaced letters has at most.
+#: Letters up to which spaced ones are tried as one word where no known word is longer.
 LONGEST = 24
+#: A common word is one that more than one in this many texts have.
+COMMON = 1_000
 #: The cost of a word not being a common one, as one in a hundred is.
 RARE = math.log(100)
 
@@ -77,10 +81,13 @@ State, Path = tuple[int, int], tuple[float, str]
 
 
 class Restorer:
-    """Reads disguised words by the letter model, and parts spaced ones with the help of common words' costs."""
+    """Reads disguised words by the letter model, and parts spaced ones with the help of common words' costs.
 
-    def __init__(self, counts: np.ndarray, common: dict[str, float] | None = None):
-        self.common = common or {}
+    ``longest`` is the length of the longest word that matters among spaced letters.
+    """
+
+    def __init__(self, counts: np.ndarray, common: dict[str, float] | None = None, longest: int = 0):
+        self.common, self.longest = common or {}, max(longest, LONGEST)
         pairs = counts.sum(axis=0, keepdims=True)
         smooth = (pairs + 0.5) / (pairs + 0.5).sum(axis=2, keepdims=True)
         self.cost = -np.log((counts + 2 * smooth) / (counts.sum(axis=2, keepdims=True) + 2))
@@ -120,7 +127,7 @@ class Restorer:
         best: list[tuple[float, int, str]] = [(0.0, 0, ""), *[(math.inf, 0, "")] * len(letters)]
         for start in range(len(letters)):
             at, paths = start, {(0, 0): (0.0, "")}
-            for _ in range(LONGEST):
+            for _ in range(self.longest):
                 if at == len(letters):
                     break
                 for to in sorted({at + 1, min(at + 2, ends[at]), ends[at]}):
@@ -161,9 +168,13 @@ class ToxicityModel:
     common: dict[str, float]
     final: Logistic | None = None
 
+    @property
+    def longest(self) -> int:
+        return max(map(len, (*self.odds, *self.common)), default=0)
+
     def evidence(self, texts: pd.Series) -> np.ndarray:
         """Per text: its three strongest words, the sum of the ten strongest, how many of these are strong, and its length."""
-        restorer, rows = Restorer(self.letters, self.common), []
+        restorer, rows = Restorer(self.letters, self.common, self.longest), []
         odds = lambda words: [(w, x) for w in words if (x := max(map(self.odds.get, evidence_keys(w), repeat(0.0)))) > 0]
         known: dict[str, list[tuple[str, float]]] = {}
         for text in texts:
@@ -181,38 +192,47 @@ class ToxicityModel:
         return np.array(rows, float).reshape(len(rows), 6)
 
 
-def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """All rows, or a share by id hash that has about ``most``."""
-    n = labelled.count()
-    return labelled if n <= most else labelled.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * most / n))
+def _sample(marks: DataFrame, docs: DataFrame, most: int) -> DataFrame:
+    """Text and label of the documents that ``marks`` names, or of a share by id hash that has about ``most``.
+
+    ``marks`` has id, toxic and the number of documents with the id. Ids are drawn
+    first, so the drawn ones are few enough to broadcast and no text is shuffled.
+    """
+    n = marks.agg(F.sum("n")).first()[0] or 0
+    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000))
+    drawn = marks if n <= most else marks.where(draw < int(1_000_000 * most / n))
+    return docs.join(F.broadcast(drawn.drop("n")), "id").select("text", "toxic")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most_rows: int = 30_000, most_keys: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most_rows: int = 30_000) -> ToxicityModel:
     """A model of the rows that ``labels`` has an id and a 0 or 1 for.
 
     Letters are counted over all texts. About three quarters of the labelled rows
     give the log odds of words, the rest weigh the evidence; each part is a sample
-    of about ``most_rows`` by hash if it has more. The ``most_keys`` strongest words
-    are kept, and as many common ones to part spaced letters by. Without toxic rows nothing counts as evidence.
+    of about ``most_rows`` by hash if it has more. Every word with enough evidence
+    counts, and every common one helps to part spaced letters. Without toxic rows
+    nothing counts as evidence.
     """
     letters = letter_counts(docs, text_col)
-    marked = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").dropna().distinct(), "id")
-    )
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").dropna().distinct()
+    marks = named.groupBy("id").agg(F.count("*").alias("n")).join(marks, "id").checkpoint()
     part = F.pmod(F.xxhash64("id"), F.lit(4))
-    counted, weighed = _sample(marked.where(part > 0), most_rows), _sample(marked.where(part == 0), most_rows)
+    counted, weighed = _sample(marks.where(part > 0), named, most_rows), _sample(marks.where(part == 0), named, most_rows)
+
+    table = lambda seen, toxic: pd.DataFrame({"word": list(seen), "toxic": toxic, "n": list(seen.values())})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(letters)
+        restorer, seen = Restorer(letters), (Counter(), Counter())
         for batch in batches:
-            for toxic in (0, 1):
-                seen: Counter[str] = Counter()
-                for text in batch["text"][batch["toxic"] == toxic]:
-                    text = (text or "").lower()
-                    words = set(restorer.spaced(text)).union(*map(restorer.chunk, set(text.split())))
-                    seen.update({k for w in words for k in evidence_keys(w)})
-                yield pd.DataFrame({"word": list(seen), "toxic": toxic, "n": list(seen.values())})
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                text = (text or "").lower()
+                words = set(restorer.spaced(text)).union(*map(restorer.chunk, set(text.split())))
+                seen[toxic].update({k for w in words for k in evidence_keys(w)})
+                if len(seen[toxic]) > KEYS:
+                    yield table(seen[toxic], toxic)
+                    seen[toxic].clear()
+        yield from (table(seen[toxic], toxic) for toxic in (0, 1) if seen[toxic])
 
     sizes = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
     bad, good = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0))
@@ -223,24 +243,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     term = lambda seen, share: F.when(seen > 0, seen * F.log(seen / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
     chance = 2 * (term(F.col("bad"), rate) + term(F.col("good"), 1 - rate))
     seen = (
-        counted.select("text", "toxic").mapInPandas(count, "word string, toxic int, n long")
+        counted.mapInPandas(count, "word string, toxic int, n long")
         .groupBy("word").agg(bad.alias("bad"), good.alias("good"), F.sum("n").alias("n"))
         .withColumn("sure", chance > SURE).where("sure or n > 1").checkpoint()
     )
-    table = (
-        seen.where("sure").withColumn("odds", odds).where("odds > 0.5")
-        .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").limit(most_keys)
-    )
+    strong = {r["word"]: r["odds"] for r in seen.where("sure").withColumn("odds", odds).where("odds > 0.5").select("word", "odds").collect()}
     whole = seen.where(~F.col("word").endswith("-"))
     total = whole.agg(F.sum("n")).first()[0]
-    common = {r["word"]: math.log(total / r["n"]) for r in whole.orderBy(F.desc("n"), "word").limit(most_keys).select("word", "n").collect()}
-    model = ToxicityModel(letters, {r["word"]: r["odds"] for r in table.select("word", "odds").collect()}, common)
+    common = {r["word"]: math.log(total / r["n"]) for r in whole.where(F.col("n") * COMMON > sum(sizes.values())).select("word", "n").collect()}
+    model = ToxicityModel(letters, strong, common)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"x": list(model.evidence(batch["text"])), "toxic": batch["toxic"]})
 
-    rows = weighed.select("text", "toxic").mapInPandas(weigh, "x array<double>, toxic int").toPandas()
+    rows = weighed.mapInPandas(weigh, "x array<double>, toxic int").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), 6)
     return ToxicityModel(letters, model.odds, common, fit_logistic(x, rows["toxic"].to_numpy(), ridge=0.1))
 

@@ -299,3 +299,44 @@ def test_preference_pairs_of_one_long_conversation(spark):
     assert got["part"].value_counts().to_dict() == {"prompt": 700, "chosen": 300, "rejected": 300} and set(got["shared_turns"]) == {700}
     assert got["text"].str.len().max() < 40
     assert [x.split("\n")[1] for x in got[got["part"] != "rejected"].sort_values("position")["text"]] == [f"t{i}<|end|>" for i in range(1000)]
+
+
+def test_draws_keep_their_totals_at_any_size():
+    for slots in ([5, 0, 1, 90], [3 * 10**12, 10**9, 7, 0], [0, 0], [1]):
+        slots = np.array(slots)
+        for seed in range(50):
+            for take in {0, int(slots.sum()) // 3, int(slots.sum()) // 2, int(slots.sum())}:
+                got = mixing._draw(slots, take, np.random.default_rng(seed))
+                assert got.sum() == take and (got >= 0).all() and (got <= slots).all()
+    large = [mixing._draw(np.array([10**12, 10**12]), 10**12, np.random.default_rng(i))[0] for i in range(300)]
+    # Without replacement: 10**12 draws, each even, from twice as many slots.
+    assert np.std(large) == pytest.approx(np.sqrt(10**12 * 0.25 * 0.5), rel=0.2)
+
+
+def test_position_filter_rejects_blocks_without_enough_rare_words(monkeypatch):
+    template = license_scan.Template("t", "a b c d e", threshold=0.6)
+    join = license_scan.BlockJoin([template], {w.encode(): i for i, w in enumerate("abcde")}, stride=50)
+    compared = []
+    monkeypatch.setattr(join, "rare", {w: [(t, Words(ws, compared), at) for t, ws, at in x] for w, x in join.rare.items()})
+    assert not list(join.matches([b"c", b"d", b"x", b"y", b"z"])) and not compared
+    assert [m[3] for m in join.matches([b"c", b"d", b"e", b"x"])] == [0.6] and compared
+
+
+class Words(frozenset):
+    """A template's words that note when they are compared in full."""
+
+    def __new__(cls, words, compared):
+        made = super().__new__(cls, words)
+        made.compared = compared
+        return made
+
+    def __and__(self, other):
+        self.compared.append(other)
+        return frozenset(self) & other
+
+
+def test_spaced_words_of_any_length_are_read_as_one():
+    # A made-up word of 36 letters, no two neighbours alike.
+    word = "bavodirekumasolitenapugihobecyfajowu"
+    restorer = toxicity.Restorer(np.zeros((toxicity.CLASSES,) * 3), {word: 1.0}, len(word))
+    assert restorer.spaced(" ".join(word)) == [word]
