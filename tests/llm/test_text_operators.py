@@ -340,3 +340,18 @@ def test_spaced_words_of_any_length_are_read_as_one():
     word = "bavodirekumasolitenapugihobecyfajowu"
     restorer = toxicity.Restorer(np.zeros((toxicity.CLASSES,) * 3), {word: 1.0}, len(word))
     assert restorer.spaced(" ".join(word)) == [word]
+
+
+def test_every_unlabelled_row_can_teach(spark):
+    # The views' sums over all rows, in tasks, equal those of one plain pass.
+    rng = np.random.default_rng(4)
+    views = [rng.normal(size=(500, w)).astype("float16") for w in cotraining.WIDTHS.values()]
+    rows = spark.createDataFrame([tuple(v[i].tobytes() for v in views) for i in range(500)], "content binary, metadata binary").repartition(7)
+    views = [v.astype("float32") for v in views]
+    models = [cotraining.fit_logistic(v, v[:, 0] > 0) for v in views]
+    hints = cotraining._surest(rows, models, [[], []], (50, 100))
+    told = [cotraining._told(v, [h]) for v, h in zip(views, hints, strict=True)]
+    assert all(50 <= (t == 0).sum() < 70 and 100 <= (t == 1).sum() < 130 for t in told)
+    for i, sums in enumerate(cotraining._told_sums(rows, models, [[h] for h in hints])):
+        other = told[1 - i]
+        assert np.allclose(sums, cotraining._newton_sums(models[i], views[i][other >= 0], other[other >= 0]))
