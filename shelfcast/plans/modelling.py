@@ -23,7 +23,8 @@ from shelfcast.functions.columns import flag
 from shelfcast.functions.folds import fold_sql
 from shelfcast.operators import boosting, ensemble, metrics, ridge
 from shelfcast.operators import models as M
-from shelfcast.operators.model_matrix import category_levels, model_matrix
+from shelfcast.operators.importance import permutation_importance
+from shelfcast.operators.model_matrix import category_levels, feature_columns, model_matrix
 from shelfcast.plans import diagnostics as PD
 from shelfcast.plans import predictions as PP
 from shelfcast.plans.cleaning import CLEAN_STEPS_SQL, clean_columns, write_clean_rows
@@ -32,9 +33,13 @@ from shelfcast.plans.stages import StagedRun
 from shelfcast.session import run_dir, table_path
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(spark, feature_table(write_clean_rows(spark, data_dir), label_features=False, also=("X1", "X10")), "model_features")
+
+
 def matrix(spark: SparkSession, data_dir: str, k: int = spec.MODEL_FOLDS) -> DataFrame:
     """The model matrix of all current rows, for a split into ``k`` folds (5 or 10)."""
-    table = _written(spark, feature_table(write_clean_rows(spark, data_dir), label_features=False, also=("X1", "X10")), "model_features")
+    table = _features(spark, data_dir)
     return model_matrix(table, category_levels(table), f"fold_{k}", k)
 
 
@@ -109,6 +114,15 @@ def stopped_boosting_predictions(spark: SparkSession, data_dir: str, rounds: int
     return _written(spark, found, "stopped_boosting")
 
 
+def boosted_feature_importance(spark: SparkSession, data_dir: str, rounds: int = 12) -> DataFrame:
+    """The features ranked by how much a boosted model's held-out error grows once their values are shuffled."""
+    table = _features(spark, data_dir)
+    levels = category_levels(table)
+    data = _written(spark, model_matrix(table, levels), "model_matrix")
+    binned, models = M.boosted(data, [M.in_fewer_rounds(M.level_preset(42), rounds)])
+    return _written(spark, permutation_importance(binned, models, feature_columns(levels)), "feature_importance")
+
+
 # ------------------------------------------------------------------ sweep
 
 def sweep(spark: SparkSession, data: DataFrame, presets: Sequence[M.ModelPreset], store_root: str) -> DataFrame:
