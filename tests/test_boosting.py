@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,23 @@ def binned_rows(spark, bins, labels, folds):
     return spark.createDataFrame(rows, "row_id long, source string, fold int, label double, draw int, plain binary, by_fold binary")
 
 
+def test_a_task_sends_one_line_for_each_node():
+    """Only the bins that a feature has are sent, and features counted together are told apart."""
+    rng = np.random.default_rng(8)
+    sizes, width = np.array([2, 3, 2, 32] + [1] * 3 * len(spec.LABEL_FEATURES)), 4 + len(spec.LABEL_FEATURES)
+    bins, label = rng.integers(0, sizes, (500, len(sizes))).astype("uint8"), rng.normal(size=500)
+    as_bytes = lambda table: pa.array([row.tobytes() for row in table], pa.binary())
+    columns = [pa.array(np.ones(500, "int32")), pa.array(label), pa.array(np.arange(500, dtype="int32")),
+               as_bytes(bins[:, :4]), as_bytes(bins[:, 4:]), as_bytes(np.zeros((500, 1), "float32"))]
+    rows = pa.RecordBatch.from_arrays(columns, ["fold", "label", "draw", "plain", "by_fold", "state"])
+    model = boosting.FoldModel(M.ModelPreset("t", "boosting", depth=2), 0, 0, 0)
+    [sent] = boosting._gradient_sums([model], [(boosting.Tree(2), np.array([1]))], 0, width, sizes)(iter([rows]))
+    assert sent["node"].to_pylist() == [1, 0]  # 0 has the errors
+    found = np.frombuffer(sent["sums"][0].as_py(), "int32").reshape(-1, 2)
+    own = [(np.sign(label[bins[:, f] == b]).sum(), (bins[:, f] == b).sum()) for f in range(width) for b in range(sizes[f])]
+    assert found.tolist() == [[int(g), int(n)] for g, n in own]
+
+
 def test_a_tree_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     bins, folds = rng.integers(0, 6, (80, 3)).astype("uint8"), np.arange(80) % 2
