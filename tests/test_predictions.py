@@ -156,3 +156,11 @@ def test_top_blend_weights_sorted(spark, small_dir):
     top = P.top_blend_weights(spark, small_dir).toPandas()
     assert (top.weight > 0.01).all() and list(top.weight) == sorted(top.weight, reverse=True)
     assert list(top["rank"]) == list(range(1, len(top) + 1))
+
+
+def test_an_average_by_row_shuffles_the_store_once(spark, small_dir):
+    from shelfcast.operators import ensemble
+    from shelfcast.plans.predictions import store
+
+    plan = ensemble.average_blend(store(spark, small_dir, by_row=True))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
