@@ -104,3 +104,7 @@ def test_sweep_resumes_without_refitting(spark, small_dir, monkeypatch):
         assert not calls and len(rebuilt) == len(first)
     finally:
         data.unpersist()
+
+
+def test_large_tables_fit_fewer_fold_models_side_by_side():
+    assert [M.folds_at_once(n) for n in (0, 1_000, 2_000_000, 50_000_000)] == [5, 5, 2, 1]
