@@ -100,3 +100,6 @@ def test_model_metrics_count_each_prediction_once(spark):
     _run(lambda: jobs.start_model_metrics(spark, landing, labels, sink, ck))
     r = jobs.model_metrics(spark, sink).first()
     assert r.n == 2 and abs(r.mae - 2.5) < 1e-12 and abs(r.rmse - (8.5 ** 0.5)) < 1e-12
+    # The seen keys stand on disk, and the session's own settings are as before.
+    assert any(name.endswith(".zip") for _, _, names in os.walk(os.path.join(ck, "state")) for name in names)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
