@@ -52,29 +52,21 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def arrival_days(rows: DataFrame, since: dt.datetime) -> list[dt.date]:
-    """The UTC calendar days with arrivals at or after ``since``, ascending (one row per day)."""
-    days = (
-        rows.where(F.col("received_at") >= F.lit(since))
-        .select(F.to_date("received_at").alias("d"))
-        .distinct()
-        .orderBy("d")
-        .collect()
-    )
-    return [r.d for r in days]
-
-
 def upsert_batches(spark: SparkSession, rows: DataFrame, labelled: bool, root: str | None = None,
                    initial_before: dt.datetime = INITIAL_LOAD_BEFORE, repeat_last: bool = True) -> CuratedStore:
-    """Initial load, then one merge per later arrival day in day order, then the last day again."""
+    """Initial load, then one merge per later arrival day (UTC) in day order, then the last day again.
+
+    The later rows are first dealt by day into a table of their own, so that a merge reads only its day.
+    """
     store = _store(spark, "upsert_train" if labelled else "upsert_test", labelled, root)
     store.merge_batch(rows.where(F.col("received_at") < F.lit(initial_before)))
-    days = arrival_days(rows, initial_before)
-    day = F.to_date("received_at")
-    for d in days:
-        store.merge_batch(rows.where((F.col("received_at") >= F.lit(initial_before)) & (day == F.lit(d))))
-    if repeat_last and days:
-        store.merge_batch(rows.where((F.col("received_at") >= F.lit(initial_before)) & (day == F.lit(days[-1]))))
+    path = run_dir(spark, "arrivals")
+    later = rows.where(F.col("received_at") >= F.lit(initial_before)).withColumn("_day", F.to_date("received_at"))
+    later.repartition("_day").write.partitionBy("_day").parquet(path)
+    arrived = spark.read.schema(later.schema).parquet(path)
+    days = sorted(row["_day"] for row in arrived.select("_day").distinct().collect())
+    for day in [*days, *(days[-1:] if repeat_last else [])]:
+        store.merge_batch(arrived.where(F.col("_day") == F.lit(day)))
     return store
 
 

@@ -65,12 +65,6 @@ def quarantined(state: DataFrame, source: str) -> DataFrame:
     )
 
 
-def validated_current_of_union(state: DataFrame, incoming: DataFrame, labelled: bool) -> DataFrame:
-    cols = TRAIN_COLUMNS if labelled else TEST_COLUMNS
-    both = state.select(*cols, "_reasons").unionByName(incoming.select(*cols, "_reasons"))
-    return current_versions(both).select(*cols, "_reasons")
-
-
 class SnapshotStore:
     """Tables kept as numbered snapshots in one folder: ``<root>/v<NNNNNN>/<table>``.
 
@@ -78,7 +72,7 @@ class SnapshotStore:
     of its tables, so a failure mid-write leaves the previous snapshot as the
     current one. Writers number snapshots themselves (a stream uses its batch
     id), which makes a replayed batch detectable. The store removes only
-    snapshots it wrote itself, keeping the last two.
+    snapshots it wrote itself, keeping the last two and all that a writer still needs.
     """
 
     MARKER = "_COMMITTED"
@@ -116,7 +110,13 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(f"{self.root}/v{v:06d}/{table}")
 
-    def commit(self, tables: dict[str, DataFrame], version: int | None = None) -> int:
+    def size(self, table: str, version: int) -> int | None:
+        """Bytes of a snapshot's table, or None if the snapshot lacks it."""
+        fs, path = self._path(f"v{version:06d}", table)
+        return fs.getContentSummary(path).getLength() if fs.exists(path) else None
+
+    def commit(self, tables: dict[str, DataFrame], version: int | None = None, needed_from: int | None = None) -> int:
+        """Writes a snapshot. Those from ``needed_from`` on are kept."""
         latest = self.latest_version()
         version = version if version is not None else (0 if latest is None else latest + 1)
         vdir = f"v{version:06d}"
@@ -125,7 +125,7 @@ class SnapshotStore:
         fs, marker = self._path(vdir, self.MARKER)
         fs.create(marker, True).close()
         self._written.append(vdir)
-        while len(self._written) > 2:
+        while len(self._written) > 2 and (needed_from is None or int(self._written[0][1:]) < needed_from):
             ofs, old = self._path(self._written.pop(0))
             ofs.delete(old, True)
         return version
@@ -134,26 +134,53 @@ class SnapshotStore:
 class CuratedStore:
     """The curated table of one landing source, merged batch by batch.
 
-    The state snapshot holds the current version of every row id seen with
-    its failed rules; the curated table is its valid part and the quarantine
-    its invalid part.
+    The state holds the current version of every row id seen with its failed
+    rules; the curated table is its valid part and the quarantine its invalid
+    part. A merge writes only its batch, as ``changes`` to the last whole
+    ``state``; once the changes have grown to half of that, the next merge writes
+    a whole state again. So many small batches cost about as much as a few large ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, labelled: bool):
         self.snapshots = SnapshotStore(spark, root)
         self.labelled = labelled
 
+    def _layers(self) -> tuple[list[str], list[int]]:
+        """Paths and sizes of the last whole state and of the changes since, newest first."""
+        paths, sizes = [], []
+        for version in reversed(self.snapshots.versions()):
+            whole = self.snapshots.size("state", version)
+            table = "changes" if whole is None else "state"
+            paths.append(f"{self.snapshots.root}/v{version:06d}/{table}")
+            sizes.append(self.snapshots.size(table, version) if whole is None else whole)
+            if whole is not None:
+                break
+        return paths, sizes
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        cols = TRAIN_COLUMNS if self.labelled else TEST_COLUMNS
+        return current_versions(rows.select(*cols, "_reasons")).select(*cols, "_reasons")
+
     def state(self) -> DataFrame | None:
-        return self.snapshots.read("state")
+        paths, _ = self._layers()
+        if not paths:
+            return None
+        rows = self.snapshots.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else self._current(rows)
 
     def latest_version(self) -> int | None:
         return self.snapshots.latest_version()
 
     def merge_batch(self, batch: DataFrame, version: int | None = None) -> int:
-        current = self.state()
         incoming = validated_current(batch, self.labelled)
-        new_state = incoming if current is None else validated_current_of_union(current, incoming, self.labelled)
-        return self.snapshots.commit({"state": new_state}, version)
+        paths, sizes = self._layers()
+        if not paths:
+            return self.snapshots.commit({"state": incoming}, version)
+        whole = int(paths[-1].split("/")[-2][1:])
+        if 2 * sum(sizes[:-1]) < sizes[-1]:
+            return self.snapshots.commit({"changes": incoming}, version, needed_from=whole)
+        rows = self.snapshots.spark.read.parquet(*paths).unionByName(incoming)
+        return self.snapshots.commit({"state": self._current(rows)}, version, needed_from=whole)
 
     def table(self) -> DataFrame:
         st = self.state()

@@ -61,3 +61,26 @@ def test_upsert_equals_ingest(spark, small_dir):
     got = P.upsert_train_rows(spark, small_dir)
     exp = P.ingest_train_rows(spark, small_dir)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_small_batches_do_not_rewrite_the_table(spark, small_dir):
+    rows = raw.read_train(spark, small_dir)
+    store = CuratedStore(spark, run_dir(spark, "small-batches"), labelled=True)
+    first = store.merge_batch(rows)
+    whole = store.snapshots.size("state", first)
+    few = rows.where(F.col("row_id") % 100 == 0).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 YEAR"))
+    versions = [store.merge_batch(few) for _ in range(3)]
+    assert all(store.snapshots.size("changes", v) < whole / 4 for v in versions)
+    expected = P.ingest(spark, rows.unionByName(few), labelled=True).table()
+    assert store.table().exceptAll(expected).count() == 0 and expected.exceptAll(store.table()).count() == 0
+
+
+def test_changes_are_folded_into_the_table_once_they_have_grown(spark, small_dir):
+    rows = raw.read_train(spark, small_dir)
+    store = CuratedStore(spark, run_dir(spark, "folded-batches"), labelled=True)
+    for part in range(6):
+        last = store.merge_batch(rows.where(F.col("row_id") % 6 == part))
+        assert len(store._layers()[0]) <= 3
+    assert last == 5
+    expected = P.ingest(spark, rows, labelled=True).table()
+    assert store.table().exceptAll(expected).count() == 0 and expected.exceptAll(store.table()).count() == 0
