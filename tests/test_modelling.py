@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import spec
-from shelfcast.operators import metrics
+from shelfcast.operators import metrics, model_matrix
 from shelfcast.operators import models as M
 from shelfcast.plans import modelling as PM
 from shelfcast.plans.cleaning import write_clean_rows
@@ -108,3 +108,17 @@ def test_sweep_resumes_without_refitting(spark, small_dir, monkeypatch):
 
 def test_large_tables_fit_fewer_fold_models_side_by_side():
     assert [M.folds_at_once(n) for n in (0, 1_000, 2_000_000, 50_000_000)] == [5, 5, 2, 1]
+
+
+def test_label_sums_know_neither_the_left_out_nor_the_own_fold():
+    rng = np.random.default_rng(5)
+    sums, own = rng.integers(0, 9, (4, 50)).astype("float64"), rng.integers(-1, 4, 50)  # -1: a row without a fold
+    expected = [[sum(sums[f, row] for f in range(4) if f not in (left_out, own[row])) for row in range(50)] for left_out in range(5)]
+    assert np.array_equal(model_matrix._known_sums(sums, own), expected)
+
+
+def test_indicators_of_a_column_are_one_expression(spark):
+    """With one for each value, the code of a matrix row grows too long for the JVM to compile."""
+    rows = spark.createDataFrame([("b",), ("a",), (None,), ("new",)], "X3 string")
+    flags = rows.select(model_matrix._flags("X3", ["b", "c"]).alias("flags"))
+    assert [row.flags for row in flags.collect()] == [[1.0, 0.0], [0.0, 0.0], [0.0, 0.0], [0.0, 0.0]]
