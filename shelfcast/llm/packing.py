@@ -9,7 +9,7 @@ and a task never holds more than a set number of them.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -24,8 +24,14 @@ ITEMS = 50_000
 BIN = "size int, items array<bigint>, offsets array<int>"
 
 
-#: Characters that a tokenizer gets at a time.
+#: Characters of a part of a text, and parts that are split into words at a time.
 CHARACTERS = 100_000
+PARTS = 64
+#: White space that parts words like a single space does.
+SPACES = str.maketrans("\t\n\r", "   ")
+#: Words whose token ids a task keeps, and the most characters of such a word.
+WORDS = 500_000
+LONG_WORD = 100
 
 
 def sections(text: str) -> Iterator[str]:
@@ -37,20 +43,28 @@ def sections(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
-    """Each text's token ids, from a tokenizer that never joins text across white space."""
-    held, size, done = [], 0, {}
+def encoded(tokenizer: Tokenizer, texts: Sequence[str], known: dict[str, bytes] | None = None) -> list[np.ndarray]:
+    """Each text's token ids, from a tokenizer that never joins text across white space.
+
+    So a word has the same ids wherever it stands, and goes through the tokenizer once.
+    ``known`` holds the ids of words met before; it is emptied when it has grown large.
+    """
+    known = {} if known is None else known
     parts = [(at, part) for at, text in enumerate(texts) for part in sections(text)]
-    for n, (at, part) in enumerate(parts, start=1):
-        held.append((at, part))
-        size += len(part)
-        if size >= CHARACTERS or n == len(parts):
-            for (own, _), got in zip(held, tokenizer.encode_batch_fast([p for _, p in held], add_special_tokens=False), strict=True):
-                done.setdefault(own, []).append(np.array(got.ids, "<u4"))
-            # The last text may have more parts to come.
-            for own in [x for x in done if x < at or n == len(parts)]:
-                yield np.concatenate(done.pop(own))
-            held, size = [], 0
+    found = [[] for _ in texts]
+    for lo in range(0, len(parts), PARTS):
+        some = [(at, part.translate(SPACES).split(" ")) for at, part in parts[lo : lo + PARTS]]
+        if len(known) > WORDS:
+            known.clear()
+        new = list(set().union(*(words for _, words in some)).difference(known))
+        ids = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((word, np.array(own.ids, "<u4").tobytes()) for word, own in zip(new, ids, strict=True))
+        for at, words in some:
+            found[at].append(b"".join(map(known.__getitem__, words)))
+        for word in new:
+            if len(word) > LONG_WORD:
+                del known[word]
+    return [np.frombuffer(b"".join(own), "<u4") for own in found]
 
 
 def token_pieces(
@@ -68,11 +82,11 @@ def token_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark's tasks use all cores already; more threads would only hold more memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, end = Tokenizer.from_str(shared.value), np.array([end_id], "<u4")
+        tokenizer, end, known = Tokenizer.from_str(shared.value), np.array([end_id], "<u4"), {}
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part, out = batch.slice(lo, 256), []
-                for key, ids in enumerate(encoded(tokenizer, [text or "" for text in part.column(1).to_pylist()])):
+                for key, ids in enumerate(encoded(tokenizer, [text or "" for text in part.column(1).to_pylist()], known)):
                     ids = np.concatenate((ids, end))
                     for i in range(0, len(ids), capacity):
                         own = ids[i : i + capacity].tobytes()

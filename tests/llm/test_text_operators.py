@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,21 @@ def test_long_texts_are_encoded_in_parts(monkeypatch):
     assert [ids.tolist() for ids in packing.encoded(tokenizer, texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_word_goes_through_the_tokenizer_once():
+    seen = []
+
+    class Letters:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            seen.extend(texts)
+            return [SimpleNamespace(ids=[ord(c) for c in text]) for text in texts]
+
+    known = {}
+    for texts in (["to be\tor not", "to  be"], ["not\nto be", ""]):
+        found = packing.encoded(Letters(), texts, known)
+        assert [ids.tolist() for ids in found] == [[ord(c) for c in "".join(text.split())] for text in texts]
+    assert sorted(seen) == ["", "be", "not", "or", "to"]
+
+
 @pytest.mark.skipif(not TOKENIZER, reason="TOKENIZER_DIR is not set")
 def test_packing_round_trip(docs, empty):
     definition = word_tokenizer()
