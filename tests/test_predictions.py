@@ -57,6 +57,15 @@ def test_cv_score_example(spark):
     assert r.cv_mae == pytest.approx(3.0) and r.pooled_mae == pytest.approx(2.0) and r.folds == 2
 
 
+def store_reads(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation" in line and "model#" in line and "prediction#" in line for line in plan.splitlines())
+
+
+def test_cv_score_reads_the_store_once(spark, small_dir):
+    assert store_reads(P.fold_mean_mae(spark, small_dir)) == 1
+
+
 def test_ridge_matches_numpy(spark):
     rng = np.random.RandomState(0)
     x = rng.normal(size=(300, 3)) * [1, 10, 100] + [5, 50, 0]
