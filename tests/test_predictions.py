@@ -66,6 +66,11 @@ def test_cv_score_reads_the_store_once(spark, small_dir):
     assert store_reads(P.fold_mean_mae(spark, small_dir)) == 1
 
 
+@pytest.mark.parametrize("job", [P.leaderboard])
+def test_ensemble_jobs_write_their_wide_rows_once(spark, small_dir, job):
+    assert store_reads(job(spark, small_dir)) == 1
+
+
 def test_ridge_matches_numpy(spark):
     rng = np.random.RandomState(0)
     x = rng.normal(size=(300, 3)) * [1, 10, 100] + [5, 50, 0]
