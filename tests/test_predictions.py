@@ -66,7 +66,7 @@ def test_cv_score_reads_the_store_once(spark, small_dir):
     assert store_reads(P.fold_mean_mae(spark, small_dir)) == 1
 
 
-@pytest.mark.parametrize("job", [P.leaderboard])
+@pytest.mark.parametrize("job", [P.leaderboard, P.ensemble_comparison])
 def test_ensemble_jobs_write_their_wide_rows_once(spark, small_dir, job):
     assert store_reads(job(spark, small_dir)) == 1
 
