@@ -23,6 +23,11 @@ def test_error_slices_match_sql(spark, odd_dir):
     assert len(totals) == 21 and len({r["n"] for r in totals}) == 1 and all(r["share"] == pytest.approx(1) for r in totals)
 
 
+def test_error_slices_and_their_total_come_from_the_same_sums(spark, small_dir):
+    files = reports.error_slices(spark, small_dir).inputFiles()
+    assert files and all("error_cells" in f for f in files)
+
+
 def test_prediction_intervals_match_sql(spark, odd_dir):
     got = reports.prediction_intervals(spark, odd_dir)
     assert_same_rows(got, duck_frame(odd_dir, reports.PREDICTION_INTERVALS_SQL), ["row_id"], rel=1e-7, abs_=1e-9)
