@@ -63,3 +63,8 @@ def test_cleaning_picks_versions_once(spark, small_dir, monkeypatch):
     assert len(reads) == 3
     picked = spark.read.parquet(reads[-1])
     assert picked.count() == picked.select("row_id").distinct().count()
+
+
+def test_indicators_sort_no_values(spark, small_dir):
+    plan = _plan(features.one_hot_indicators(spark, small_dir))
+    assert "Expand" in plan and "Sort" not in plan
