@@ -41,6 +41,19 @@ def test_quantiles_of_groups(rows, sliced):
     assert ranks.overall_quantiles(rows.where("false"), "x", probs) is None
 
 
+def test_medians_without_a_fold_copy_no_rows(rows, sliced):
+    folded = rows.withColumn("fold", F.pmod(F.hash("x"), F.lit(3)))
+    found = ranks.medians_by_fold_left_out(folded, "g", "x", "fold", 3, "m")
+    values = [r for r in folded.collect() if r["g"] is not None and r["x"] is not None]
+    expected = {}
+    for g, f in {(r["g"], f) for r in values for f in range(3)}:
+        if kept := [r["x"] for r in values if r["g"] == g and r["fold"] != f]:
+            expected[g, f] = np.median(kept)
+    assert {(r["g"], r["fold"]): r["m"] for r in found.collect()} == pytest.approx(expected)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[: plan.index("Generate")] and plan.count("Generate") == 1
+
+
 def test_percentile_ranks(rows, sliced, monkeypatch):
     in_slices = sorted(map(str, group_pct_rank(rows, "x", "g", "r").collect()))
     monkeypatch.setattr(ranks, "FEW_ROWS", 10**6)
