@@ -44,6 +44,12 @@ def test_feature_table_matches_jobs(spark, request, which):
         assert ft[c].fillna(-1e9).equals(clean.loc[ft.index, c].fillna(-1e9))
 
 
+def test_rows_are_joined_before_they_get_row_level_features(spark, small_dir):
+    clean = cleaning.clean_rows(spark, small_dir)
+    plan = features.feature_table(clean, label_features=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert " AS MRP_squared" in plan and " AS MRP_squared" not in plan[plan.index("Join LeftOuter"):]
+
+
 def test_model_inputs_have_the_same_columns_on_both_sides(spark, odd_dir):
     got = features.split_model_inputs(spark, odd_dir)
     clean = {r["row_id"]: r for r in cleaning.clean_rows(spark, odd_dir).collect()}
