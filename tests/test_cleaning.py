@@ -68,3 +68,12 @@ def test_normalize_is_idempotent(spark, small_dir):
     once = P.normalize_fat_labels(spark, small_dir)
     twice = C.normalize_labels(once, "X3")
     assert once.exceptAll(twice).count() == 0
+
+
+def test_only_rows_without_a_weight_are_joined_with_medians(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "a", None), (3, "b", None), (4, None, None), (5, "c", 4.0)], "row_id long, X1 string, X2 double")
+    out = C.impute_median(df, "X2", [["X1"], []])
+    assert {r["row_id"]: r["X2"] for r in out.collect()} == {1: 2.0, 2: 2.0, 3: 2.0, 4: 2.0, 5: 4.0}
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
+    assert "isnull(X2" in plan[join + 1] and any("isnotnull(X2" in line for line in plan[:join])
